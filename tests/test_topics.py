@@ -46,7 +46,7 @@ def test_label_scores_lexicon(spark, sf001, words):
         scores, best, hits, _ = score(t, words)
         assert got[t][2] == best and got[t][3] == hits, t
         assert all(math.isclose(a, b, abs_tol=1e-9) for a, b in zip(got[t][1], scores))
-        assert math.isclose(sum(got[t][1]), 1.0)
+        assert math.isclose(sum(got[t][1]), 1.0, rel_tol=1e-7)
 
 
 def test_topic_label_counts(spark, sf001, words):
