@@ -6,13 +6,14 @@ The history holds copies of revisions; every job first keeps one row per ``rev_i
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wikilake.functions.text import canonical_category
 from wikilake.functions.time import in_utc_days, utc_month
 from wikilake.operators.dump import dump_titles
 from wikilake.operators.revisions import distinct_revisions
+from wikilake.operators.sequence import sequence_lag, sequence_running_sum
 from wikilake.operators.topk import top_k
 from wikilake.sources.tables import read_table
 
@@ -72,28 +73,29 @@ def anonymous_edit_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# Revision ids are unique, so a rev_id range of this width holds at most this many rows
+# of one page; the order of a page's history is cut into such ranges.
+REV_ID_BUCKET = 1 << 20
+# Edits of one editor are cut into hours of time for the session walk.
+SESSION_BUCKET_MICROS = 3600 * 1_000_000
+
+
 def revert_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revisions that restore an earlier content hash of their page.
 
     In rev_id order per page, a revision reverts when the one just before it has another
     (or no) hash and an earlier revision has its hash; the latest such earlier revision is
-    the restored one, and the revisions strictly between them are undone. Window
-    functions over the page's revisions give each row its position, the previous hash
-    and, per (page, hash), the previous revision with the same hash.
+    the restored one, and the revisions strictly between them are undone. Positions and
+    previous rows come from bucketed sequence windows, so a page with a huge history is
+    spread over many tasks.
     """
     revs = _revisions(spark, tables_dir).select("rev_id", "page_id", "sha1", "user_name")
-    by_page = Window.partitionBy("page_id").orderBy("rev_id")
-    revs = revs.withColumn("pos", F.row_number().over(by_page)).withColumn(
-        "prev_sha1", F.lag("sha1").over(by_page)
-    )
-    by_hash = Window.partitionBy("page_id", "sha1").orderBy("rev_id")
-    revs = revs.withColumn("restored_rev_id", F.lag("rev_id").over(by_hash)).withColumn(
-        "restored_pos", F.lag("pos").over(by_hash)
-    )
-    reverts = revs.where(
-        F.col("sha1").isNotNull()
-        & F.col("restored_rev_id").isNotNull()
-        & (F.col("prev_sha1").isNull() | (F.col("prev_sha1") != F.col("sha1")))
+    bucket = F.floor(F.col("rev_id") / REV_ID_BUCKET)
+    revs = sequence_lag(revs, ["page_id"], ["rev_id"], bucket, ["sha1"], prefix="prev_", position="pos")
+    hashed = revs.where(F.col("sha1").isNotNull())
+    hashed = sequence_lag(hashed, ["page_id", "sha1"], ["rev_id"], bucket, ["rev_id", "pos"], prefix="restored_")
+    reverts = hashed.where(
+        F.col("restored_rev_id").isNotNull() & (F.col("prev_sha1").isNull() | (F.col("prev_sha1") != F.col("sha1")))
     )
     return reverts.select(
         "rev_id",
@@ -105,19 +107,22 @@ def revert_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def edit_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 60) -> DataFrame:
-    """Each editor's edits grouped into sessions split by more than ``gap_minutes`` idle."""
+    """Each editor's edits grouped into sessions split by more than ``gap_minutes`` idle.
+
+    The walk over an editor's edits runs per (editor, hour) with the previous edit and the
+    session count carried across hours, so a bot with millions of edits is not one task.
+    """
     revs = _revisions(spark, tables_dir).where(F.col("ts").isNotNull() & F.col("user_name").isNotNull())
-    order = Window.partitionBy("user_name").orderBy("ts", "rev_id")
-    prev_ts = F.lag("ts").over(order)
-    starts = revs.withColumn(
-        "_new",
-        F.when(prev_ts.isNull(), 1)
-        .when(F.unix_micros("ts") - F.unix_micros(prev_ts) > F.lit(gap_minutes * 60 * 1_000_000), 1)
-        .otherwise(0),
-    )
-    running = Window.partitionBy("user_name").orderBy("ts", "rev_id").rowsBetween(Window.unboundedPreceding, 0)
-    numbered = starts.withColumn("session", F.sum("_new").over(running).cast("int"))
-    return numbered.groupBy("user_name", "session").agg(
+    revs = revs.select("user_name", "ts", "rev_id", "page_id")
+    bucket = F.floor(F.unix_micros("ts") / SESSION_BUCKET_MICROS)
+    order = ["ts", "rev_id"]
+    walked = sequence_lag(revs, ["user_name"], order, bucket, ["ts"], prefix="prev_")
+    gap = F.unix_micros("ts") - F.unix_micros("prev_ts")
+    walked = walked.withColumn(
+        "_new", F.when(F.col("prev_ts").isNull() | (gap > F.lit(gap_minutes * 60 * 1_000_000)), 1).otherwise(0)
+    )
+    numbered = sequence_running_sum(walked, ["user_name"], order, bucket, "_new", "session")
+    return numbered.groupBy("user_name", F.col("session").cast("int").alias("session")).agg(
         F.min("ts").alias("start"),
         F.max("ts").alias("end"),
         F.count(F.lit(1)).alias("edits"),
