@@ -53,59 +53,55 @@ def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-10,
-    max_iter: int = 300,
+    tol: float = 1e-8,
+    max_iter: int = 1000,
     node: str = "title",
+    rounds_per_job: int = 16,
 ) -> DataFrame:
     """PageRank with uniform teleport; the rank of pages without out-links is spread over
     all pages. ``edges`` are distinct (src, dst) pairs between nodes.
 
-    Power iteration until the largest relative change of a rank is below ``tol``. Edges
-    are partitioned by source once and cached; each round joins them with the current
-    ranks, sums contributions by target, and one small aggregate returns the dangling
-    mass and the change.
+    The ranks r solve r = (1-d)/N + d (M r + s(r)/N), where s(r) is the rank held by pages
+    without out-links, a scalar. That makes r proportional to the solution x of
+    x = (1-d)/N + d M x, so the rounds iterate x with no global scalar at all and r is x
+    divided by its sum at the end.
+
+    The edge table, with one weight-0 self row per node that carries the old value, is
+    built once, partitioned by source and cached. A round is one join with the current
+    values and one sum by target. ``rounds_per_job`` rounds run as one job and are
+    checkpointed together; then one small aggregate returns the largest relative change
+    of the last round, and iteration stops below ``tol``.
     """
     spark = nodes.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    nodes = nodes.select(F.col(node).alias("v")).distinct().repartition(parts, "v").cache()
-    n = nodes.count()
+    vertices = nodes.select(F.col(node).alias("v")).distinct()
+    n = vertices.count()
     if n == 0:
-        return nodes.select(F.col("v").alias(node), F.lit(0.0).alias("rank"))
+        return vertices.select(F.col("v").alias(node), F.lit(0.0).alias("rank"))
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    weighted = (
-        edges.join(out_deg, "src")
-        .select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w"))
-        .repartition(parts, "src")
-        .cache()
-    )
-    has_out = out_deg.select(F.col("src").alias("v"), F.lit(True).alias("has_out"))
-    ranks = (
-        nodes.join(has_out, "v", "left")
-        .select("v", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank"))
-        .cache()
+    links = edges.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w"), F.lit(False).alias("self"))
+    selves = vertices.select(
+        F.col("v").alias("src"), F.col("v").alias("dst"), F.lit(0.0).alias("w"), F.lit(True).alias("self")
     )
-    dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
+    graph = links.unionByName(selves).repartition(parts, "src").cache()
     base = (1.0 - damping) / n
-    for i in range(max_iter):
-        contrib = (
-            weighted.join(ranks.select(F.col("v").alias("src"), "rank"), "src")
-            .groupBy(F.col("dst").alias("v"))
-            .agg(F.sum(F.col("rank") * F.col("w")).alias("c"))
-        )
-        new = ranks.join(contrib, "v", "left").select(
-            "v",
-            "has_out",
-            (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n))).alias("rank"),
-            F.col("rank").alias("old"),
-        )
-        # The ranks feed both sides of each round: materialise them so the plan stays flat.
-        new = cut_lineage(new)
-        stats = new.agg(
-            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)).alias("dangling"),
-            F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("change"),
-        ).first()
-        ranks = new
-        dangling = stats["dangling"]
-        if stats["change"] is not None and stats["change"] < tol:
+    x = cut_lineage(vertices.select("v", F.lit(1.0 / n).alias("x")))
+    done = 0
+    while done < max_iter:
+        for _ in range(min(rounds_per_job, max_iter - done)):
+            msgs = graph.join(x.select(F.col("v").alias("src"), "x"), "src").select(
+                F.col("dst").alias("v"),
+                (F.col("x") * F.col("w")).alias("c"),
+                F.when(F.col("self"), F.col("x")).alias("old"),
+            )
+            x = msgs.groupBy("v").agg(F.sum("c").alias("c"), F.max("old").alias("old")).select(
+                "v", (F.lit(base) + F.lit(damping) * F.col("c")).alias("x"), "old"
+            )
+            done += 1
+        x = cut_lineage(x)
+        change = x.agg(F.max(F.abs(F.col("x") - F.col("old")) / F.col("x"))).first()[0]
+        if change is not None and change < tol:
             break
-    return ranks.select(F.col("v").alias(node), "rank")
+    graph.unpersist()
+    total = x.agg(F.sum("x")).first()[0]
+    return x.select(F.col("v").alias(node), (F.col("x") / F.lit(total)).alias("rank"))

@@ -78,4 +78,8 @@ def cut_lineage(df):
     survives the loss of executors.
     """
     work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Cached first, so the checkpoint write reads the rows instead of computing them again.
+    cached = df.cache()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
