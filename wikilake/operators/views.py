@@ -5,13 +5,16 @@ re-loads repeat a row and restatements deliver the same identity again with new
 and a later ``loaded_at``. ``valid_views`` keeps, per identity, the latest delivery.
 
 Plan shape: the identity de-duplication is one hash aggregate with a map-side partial
-step. Rolling up further (per article, day, project) is a second aggregate whose partial
-step runs on the de-duplicated partitions, so a hot article such as the front page is
-pre-summed in every task before its single key is shuffled.
+step and one shuffle by identity. Rolling up further (per article, day, project) is a second aggregate whose
+partial step runs on the de-duplicated partitions, so a hot article such as the front
+page (many identities: hours, collectors, access methods) is pre-summed in every task
+before its single key is shuffled.
 """
 
 from __future__ import annotations
 
+import decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,12 +29,31 @@ def usable_rows(pageviews: DataFrame) -> DataFrame:
     return pageviews.where(F.col("article").isNotNull() & (F.col("views") >= 0))
 
 
+# Latest delivery = largest (loaded_at, views). Both are packed into one DECIMAL(38,0)
+# key, epoch microseconds in the high digits and views (below 2^63 < 10^19) in the low
+# 19, so "latest load, larger views on a tie" is a plain max over a fixed-width value.
+_VIEWS_SHIFT = decimal.Decimal(10**19)
+_KEY = "decimal(38,0)"
+
+
+def _delivery_key() -> Column:
+    shift = F.lit(_VIEWS_SHIFT).cast(_KEY)
+    return F.unix_micros("loaded_at").cast(_KEY) * shift + F.col("views").cast(_KEY)
+
+
 def latest_per_identity(rows: DataFrame) -> DataFrame:
-    """One row per delivery identity: the latest ``loaded_at``, larger views on a tie."""
-    latest = F.max(F.struct(F.col("loaded_at"), F.col("views"))).alias("_latest")
-    return rows.groupBy(*IDENTITY).agg(latest).select(
-        *IDENTITY, F.col("_latest.views").alias("views"), F.col("_latest.loaded_at").alias("loaded_at")
-    )
+    """One row per delivery identity: the latest ``loaded_at``, larger views on a tie.
+
+    A single ``max`` over the packed delivery key: a code-generated hash aggregate whose
+    map-side partial step folds repeated copies of a delivery before the one shuffle by
+    identity, so even a delivery copied many times costs one row in the shuffle. Rows
+    need non-NULL, non-negative views.
+    """
+    shift = F.lit(_VIEWS_SHIFT).cast(_KEY)
+    best = rows.groupBy(*IDENTITY).agg(F.max(_delivery_key()).alias("_k"))
+    micros = F.floor(F.col("_k") / shift)
+    views = (F.col("_k") - micros.cast(_KEY) * shift).cast("long")
+    return best.select(*IDENTITY, views.alias("views"), F.timestamp_micros(micros.cast("long")).alias("loaded_at"))
 
 
 def valid_views(
