@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wikilake.session import cut_lineage
+
 # Largest row count of a side that is broadcast after counting it.
 BROADCAST_ROW_LIMIT = 200_000
 
@@ -28,6 +30,8 @@ def keep_present(rows: DataFrame, key: str, titles: DataFrame, title_col: str =
     lists whose size is bounded by a parameter (k rows per day), never data-sized sets.
     Repeated titles do not repeat rows.
     """
+    # The list is small and used twice below: materialise it once.
+    rows = cut_lineage(rows)
     keys = rows.select(F.col(key).alias("_key")).distinct()
     present = (
         titles.select(F.col(title_col).alias("_key"))

@@ -21,8 +21,8 @@ BOT_USER_ID = 2
 SERVICE_REVISION_LIMIT = 500
 
 
-def _revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distinct_revisions(read_table(spark, tables_dir, "revisions"))
+def _revisions(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
+    return distinct_revisions(read_table(spark, tables_dir, "revisions"), *cols)
 
 
 def _share(cond) -> F.Column:
@@ -32,7 +32,8 @@ def _share(cond) -> F.Column:
 def editor_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per editor name (IP addresses included): edits, pages, active period, minor edits,
     and whether the editor never used an account."""
-    revs = _revisions(spark, tables_dir).where(F.col("user_name").isNotNull())
+    revs = _revisions(spark, tables_dir, "user_name", "user_id", "page_id", "ts", "minor")
+    revs = revs.where(F.col("user_name").isNotNull())
     return revs.groupBy("user_name").agg(
         F.bool_and(F.col("user_id").isNull()).alias("anonymous"),
         F.count(F.lit(1)).alias("edits"),
@@ -48,7 +49,7 @@ def top_editors(
 ) -> DataFrame:
     """The k registered editors with the most edits in a UTC day range, with the name on
     their latest revision of the range."""
-    revs = _revisions(spark, tables_dir).where(
+    revs = _revisions(spark, tables_dir, "ts", "user_id", "user_name", "page_id").where(
         F.col("ts").isNotNull()
         & F.col("user_id").isNotNull()
         & F.col("user_name").isNotNull()
@@ -65,7 +66,7 @@ def top_editors(
 
 def anonymous_edit_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per page, the share of edits made without an account and by the maintenance bot."""
-    revs = _revisions(spark, tables_dir)
+    revs = _revisions(spark, tables_dir, "page_id", "user_id", "user_name")
     return revs.groupBy("page_id").agg(
         F.count(F.lit(1)).alias("edits"),
         _share(F.col("user_id").isNull() & F.col("user_name").isNotNull()).cast("double").alias("anon_share"),
@@ -89,7 +90,7 @@ def revert_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     previous rows come from bucketed sequence windows, so a page with a huge history is
     spread over many tasks.
     """
-    revs = _revisions(spark, tables_dir).select("rev_id", "page_id", "sha1", "user_name")
+    revs = _revisions(spark, tables_dir, "page_id", "sha1", "user_name")
     bucket = F.floor(F.col("rev_id") / REV_ID_BUCKET)
     revs = sequence_lag(revs, ["page_id"], ["rev_id"], bucket, ["sha1"], prefix="prev_", position="pos")
     hashed = revs.where(F.col("sha1").isNotNull())
@@ -112,8 +113,8 @@ def edit_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 60) -
     The walk over an editor's edits runs per (editor, hour) with the previous edit and the
     session count carried across hours, so a bot with millions of edits is not one task.
     """
-    revs = _revisions(spark, tables_dir).where(F.col("ts").isNotNull() & F.col("user_name").isNotNull())
-    revs = revs.select("user_name", "ts", "rev_id", "page_id")
+    revs = _revisions(spark, tables_dir, "user_name", "ts", "page_id")
+    revs = revs.where(F.col("ts").isNotNull() & F.col("user_name").isNotNull())
     bucket = F.floor(F.unix_micros("ts") / SESSION_BUCKET_MICROS)
     order = ["ts", "rev_id"]
     walked = sequence_lag(revs, ["user_name"], order, bucket, ["ts"], prefix="prev_")
@@ -136,7 +137,7 @@ def page_size_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     First revisions (parent 0) skip the join, so the many rows sharing parent id 0 never
     meet in one join partition; the others join their parent by its unique rev_id.
     """
-    revs = _revisions(spark, tables_dir).select("rev_id", "page_id", "parent_id", "size_bytes")
+    revs = _revisions(spark, tables_dir, "page_id", "parent_id", "size_bytes")
     firsts = revs.where(F.col("parent_id") == 0).select(
         "rev_id", "page_id", "size_bytes", F.col("size_bytes").alias("delta")
     )
@@ -151,7 +152,7 @@ def page_size_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_revision_per_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current (largest rev_id) revision of every page and the page's revision count."""
-    revs = _revisions(spark, tables_dir)
+    revs = _revisions(spark, tables_dir, "page_id", "title", "ts", "user_name", "size_bytes")
     latest = F.max(F.struct("rev_id", "title", "ts", "user_name", "size_bytes")).alias("_l")
     return revs.groupBy("page_id").agg(latest, F.count(F.lit(1)).alias("revisions")).select(
         "page_id", "_l.rev_id", "_l.title", "_l.ts", "_l.user_name", "_l.size_bytes", "revisions"
@@ -171,7 +172,7 @@ def dump_staleness(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy("id")
         .agg(F.max("revision.id").alias("dump_rev_id"))
     )
-    revs = _revisions(spark, tables_dir).select(F.col("page_id").alias("id"), "rev_id")
+    revs = _revisions(spark, tables_dir, "page_id").select(F.col("page_id").alias("id"), "rev_id")
     newer = revs.join(dump, "id").where(F.col("rev_id") > F.col("dump_rev_id"))
     return newer.groupBy("id", "dump_rev_id").agg(
         F.max("rev_id").alias("latest_rev_id"), F.count(F.lit(1)).alias("behind")
@@ -180,7 +181,7 @@ def dump_staleness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def edits_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly edits split into bot, anonymous and registered, with editors and new pages."""
-    revs = _revisions(spark, tables_dir).where(F.col("ts").isNotNull())
+    revs = _revisions(spark, tables_dir, "ts", "user_id", "user_name", "parent_id").where(F.col("ts").isNotNull())
     bot = F.col("user_id") == BOT_USER_ID
     anon = F.col("user_id").isNull()
     return revs.groupBy(utc_month("ts").alias("month")).agg(
@@ -199,7 +200,7 @@ def page_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     Titles are de-duplicated per page before they are gathered, so each page collects
     only its distinct titles.
     """
-    revs = _revisions(spark, tables_dir)
+    revs = _revisions(spark, tables_dir, "page_id", "title")
     titles = revs.select("page_id", "title").distinct().groupBy("page_id").agg(
         F.array_sort(F.collect_list("title")).alias("titles")
     )
@@ -220,7 +221,7 @@ def edits_report_capped(spark: SparkSession, tables_dir: str, cap: int = SERVICE
 
 def _edits_per_title(spark: SparkSession, tables_dir: str, cap: int | None) -> DataFrame:
     pages = read_table(spark, tables_dir, "dump_pages")
-    counts = _revisions(spark, tables_dir).groupBy("title").agg(F.count(F.lit(1)).alias("n"))
+    counts = _revisions(spark, tables_dir, "title").groupBy("title").agg(F.count(F.lit(1)).alias("n"))
     joined = dump_titles(pages).join(counts, "title", "left")
     edits = F.coalesce(F.col("n"), F.lit(0)).cast("long")
     if cap is not None:
@@ -240,7 +241,7 @@ def edits_per_category(spark: SparkSession, tables_dir: str, year: int = 2024) -
         .select("page_id", canonical_category("category").alias("category"))
         .distinct()
     )
-    revs = _revisions(spark, tables_dir).where(
+    revs = _revisions(spark, tables_dir, "page_id", "ts", "user_name").where(
         F.col("ts").isNotNull() & in_utc_days("ts", f"{year}-01-01", f"{year}-12-31")
     )
     page_edits = revs.groupBy("page_id").agg(F.count(F.lit(1)).alias("page_edits"))

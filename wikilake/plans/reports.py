@@ -43,7 +43,7 @@ def report_preview(
         .select("title", canonical_category("category").alias("category"))
     )
     cats = _sorted_report(titles, links).select("title", "categories_text")
-    revs = distinct_revisions(read_table(spark, tables_dir, "revisions").join(keys, "title", "left_semi"))
+    revs = distinct_revisions(read_table(spark, tables_dir, "revisions").join(keys, "title", "left_semi"), "title")
     edits = revs.groupBy("title").agg(F.count(F.lit(1)).alias("n"))
     return (
         titles.join(views, "title", "left")
