@@ -10,6 +10,7 @@ import urllib.parse
 import pytest
 
 from tests import brute
+from tests.conftest import data_root
 from tests.oracle import _norm
 from wikilake.plans import dump as D
 from wikilake.plans import fragments as X
@@ -17,6 +18,12 @@ from wikilake.plans import fragments as X
 NAMESPACES = ("Talk", "User", "Category", "File", "Template")
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf001(request):
+    """These checks run on the regular tables and on the small tables with odd rows."""
+    return os.path.join(data_root(), request.param)
+
+
 def ns_of(title):
     if title is None or ":" not in title:
         return "main"

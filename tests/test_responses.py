@@ -4,15 +4,23 @@ from __future__ import annotations
 
 import collections
 import json
+import os
 
 import pytest
 
 from tests import brute
+from tests.conftest import data_root
 from tests.oracle import _norm
 from wikilake.plans import responses as R
 from wikilake.sources.api import fetch_responses
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf001(request):
+    """These checks run on the regular tables and on the small tables with odd rows."""
+    return os.path.join(data_root(), request.param)
+
+
 def rows(df):
     return [tuple(_norm(r[c]) for c in df.columns) for r in df.collect()]
 
