@@ -7,6 +7,7 @@ folder, so plans stay flat and a lost executor costs one round, not the whole li
 
 from __future__ import annotations
 
+import contextlib
 import math
 
 from pyspark.sql import DataFrame
@@ -85,10 +86,40 @@ def pagerank(
     )
     graph = links.unionByName(selves).repartition(parts, "src").cache()
     base = (1.0 - damping) / n
-    x = cut_lineage(vertices.select("v", F.lit(1.0 / n).alias("x")))
+    x = cut_lineage(vertices.select("v", F.lit(1.0 / n).alias("x")).repartition(parts, "v"))
+    with _static_plans(spark):
+        x = _iterate(graph, x, base, damping, tol, max_iter, rounds_per_job)
+    graph.unpersist()
+    total = x.agg(F.sum("x")).first()[0]
+    return x.select(F.col("v").alias(node), (F.col("x") / F.lit(total)).alias("rank"))
+
+
+@contextlib.contextmanager
+def _static_plans(spark):
+    """Run the rounds without adaptive re-planning, then restore the session setting.
+
+    Every round joins the edge table, partitioned by source, with values partitioned by
+    node into the same number of partitions, so the join needs no shuffle; adaptive
+    coalescing would break that co-partitioning and re-plan each of the many small
+    stages.
+    """
+    key = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def _iterate(
+    graph: DataFrame, x: DataFrame, base: float, damping: float, tol: float, max_iter: int, per_job: int
+) -> DataFrame:
+    """Rounds of x = base + d M x, ``per_job`` rounds per checkpointed job, until the
+    largest relative change of the last round is below ``tol``."""
     done = 0
     while done < max_iter:
-        for _ in range(min(rounds_per_job, max_iter - done)):
+        for _ in range(min(per_job, max_iter - done)):
             msgs = graph.join(x.select(F.col("v").alias("src"), "x"), "src").select(
                 F.col("dst").alias("v"),
                 (F.col("x") * F.col("w")).alias("c"),
@@ -102,6 +133,4 @@ def pagerank(
         change = x.agg(F.max(F.abs(F.col("x") - F.col("old")) / F.col("x"))).first()[0]
         if change is not None and change < tol:
             break
-    graph.unpersist()
-    total = x.agg(F.sum("x")).first()[0]
-    return x.select(F.col("v").alias(node), (F.col("x") / F.lit(total)).alias("rank"))
+    return x
