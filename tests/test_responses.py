@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import json
 import os
+import urllib.parse
 
 import pytest
 
@@ -180,3 +181,32 @@ def test_fetch_keeps_every_attempt(spark):
     assert sorted(by_title["ok"]) == [(1, 200, False)]
     assert sorted(by_title["flaky"]) == [(1, 503, False), (2, 503, False), (3, 200, False)]
     assert sorted(by_title["down"]) == [(1, None, True), (2, None, True), (3, None, True)]
+
+
+def test_api_report_preview_with_recorded_service(spark, tmp_path):
+    from wikilake.plans.responses import api_report_preview
+
+    root = os.path.join(data_root(), "sf0.01")
+    titles = sorted({p["title"] for p in brute.load(root, "dump_pages") if p["title"]})[:5]
+
+    # A made-up service for the test: views 7 per title, one category, three revisions;
+    # the second title always fails with 500.
+    def factory():
+        def get(url):
+            if urllib.parse.quote(titles[1].replace(" ", "_"), safe="") in url or urllib.parse.quote_plus(titles[1], safe="") in url:
+                return 500, "<html>error</html>"
+            if "/metrics/pageviews/" in url:
+                return 200, json.dumps({"items": [{"views": 3}, {"views": 4}]})
+            if "prop=categories" in url:
+                return 200, json.dumps({"query": {"pages": {"1": {"categories": [{"title": "Category:X"}]}}}})
+            return 200, json.dumps({"query": {"pages": {"1": {"revisions": [{"revid": 1}, {"revid": 2}, {"revid": 3}]}}}})
+
+        return get
+
+    got = {
+        r["title"]: (r["views"], r["categories_text"], r["edits"])
+        for r in api_report_preview(spark, root, n=5, transport_factory=factory, output_dir=str(tmp_path / "api")).collect()
+    }
+    assert set(got) == set(titles)
+    for t in titles:
+        assert got[t] == ((None, "None", None) if t == titles[1] else (7, "['Category:X']", 3))
