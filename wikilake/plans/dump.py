@@ -128,14 +128,27 @@ def _fold_title(titles: pd.Series) -> pd.Series:
     return titles.map(fold)
 
 
+def _fold_ascii(title: F.Column) -> F.Column:
+    """The title fold for printable-ASCII titles, natively: NFC changes nothing there and
+    ASCII lower-casing is the same in every Unicode mapping."""
+    trimmed = F.regexp_replace(title, r"^\s+|\s+$", "")
+    return F.lower(F.regexp_replace(F.replace(trimmed, F.lit("_"), F.lit(" ")), " +", " "))
+
+
 def title_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Titles that differ only in case, padding, underscores or Unicode composition.
 
-    The fold (trim, ``_`` to space, collapse spaces, NFC, full lower case) runs once per
-    distinct title in Arrow batches.
+    The fold is trim, ``_`` to space, collapse spaces, NFC, full lower case. Printable-ASCII
+    titles fold natively; only the others go through the Python fold, once per distinct
+    title and in Arrow batches.
     """
     pages = _pages(spark, tables_dir).where(F.col("title").isNotNull())
-    folded = pages.select("title").distinct().withColumn("folded", _fold_title("title"))
+    distinct = pages.select("title").distinct()
+    # Printable ASCII only: there Java's and Python's notions of white space agree too.
+    ascii_only = F.col("title").rlike(r"^[ -~]*$")
+    folded = distinct.where(ascii_only).withColumn("folded", _fold_ascii(F.col("title"))).unionByName(
+        distinct.where(~ascii_only).withColumn("folded", _fold_title("title"))
+    )
     clashing = (
         folded.groupBy("folded")
         .agg(F.array_sort(F.collect_list("title")).alias("titles"))

@@ -50,15 +50,16 @@ def update_daily_views(spark: SparkSession, store: str, new_rows: DataFrame, mar
     merged.write.mode("overwrite").parquet(f"{run}/merged")
     merged = spark.read.parquet(f"{run}/merged")
     (
-        merged.write.mode("overwrite")
+        merged.hint("rebalance", "day")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
         .parquet(f"{store}/deliveries")
     )
     daily = merged.groupBy("project", "article", "day").agg(F.sum("views").alias("views"))
-    daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(
-        f"{store}/daily"
-    )
+    daily.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "day"
+    ).parquet(f"{store}/daily")
     new_mark = mark if mark is not None else fresh.agg(F.max("loaded_at")).first()[0]
     if new_mark is not None:
         write_mark(spark, store, new_mark, "timestamp")

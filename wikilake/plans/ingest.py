@@ -13,8 +13,6 @@ from wikilake.functions.time import utc_date
 from wikilake.session import fresh_dir
 from wikilake.sources.tables import read_table
 
-WRITE_SPREAD = 16
-
 
 def ingest_pageviews(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate and de-duplicate the view log.
@@ -39,11 +37,10 @@ def ingest_pageviews(spark: SparkSession, tables_dir: str, output_dir: str | Non
     clean = good.select(
         "hour", utc_date("hour").alias("day"), "project", "article", "access", "agent", "collector", "views", "loaded_at"
     )
-    # Up to WRITE_SPREAD tasks (and files) per (project, day): a hot partition such as the
-    # front page's busiest day is written in parallel instead of by one task.
-    spread = F.pmod(F.xxhash64("article", "collector", "hour"), F.lit(WRITE_SPREAD))
+    # Rebalanced by (project, day): adaptive execution packs small partitions into few
+    # files and splits a hot one, such as the front page's busiest day, across tasks.
     (
-        clean.repartition("project", "day", spread)
+        clean.hint("rebalance", "project", "day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("project", "day")
