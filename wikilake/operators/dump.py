@@ -15,6 +15,16 @@ def page_index(pages: DataFrame) -> DataFrame:
     )
 
 
+def page_titles(pages: DataFrame) -> DataFrame:
+    """The ``title`` of every page row, repeats and NULLs kept."""
+    return pages.select("title")
+
+
+def drop_empty_titles(titles: DataFrame) -> DataFrame:
+    """Titles other than the empty string; NULL goes too, a blank ``" "`` stays."""
+    return titles.where(F.col("title") != "")
+
+
 def dump_titles(pages: DataFrame) -> DataFrame:
     """Distinct non-NULL, non-empty titles of the dump (a blank title is a title)."""
     return pages.select("title").where(F.col("title").isNotNull() & (F.col("title") != "")).distinct()

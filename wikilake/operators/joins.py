@@ -39,3 +39,12 @@ def keep_present(rows: DataFrame, key: str, titles: DataFrame, title_col: str =
         .distinct()
     )
     return rows.join(F.broadcast(present), rows[key] == present["_key"], "left_semi")
+
+
+def enrich_titles(titles: DataFrame, metric: DataFrame, column: str, default=None, key: str = "title") -> DataFrame:
+    """Left lookup of ``metric`` (unique per ``key``) for every title: one row per input
+    title, ``default`` where the lookup finds nothing (NULL when ``default`` is None)."""
+    joined = titles.join(metric.select(key, column), key, "left")
+    if default is None:
+        return joined
+    return joined.withColumn(column, F.coalesce(F.col(column), F.lit(default)))

@@ -15,11 +15,11 @@ from wikilake.functions.hashing import sha1_base36
 from wikilake.functions.text import article_title, namespace, percent_encode
 from wikilake.functions.time import parse_iso_instant
 from wikilake.functions.wikitext import redirect_target, starts_as_redirect, wiki_links
-from wikilake.operators.dump import dump_titles, latest_row_per_id, latest_row_per_title, page_index
+from wikilake.operators.dump import dump_titles, latest_row_per_id, latest_row_per_title, page_index, page_titles
 from wikilake.operators.graph import pagerank, resolve_chains
 from wikilake.operators.views import valid_views
 from wikilake.session import fresh_dir
-from wikilake.sources.dump import PAGE_SCHEMA
+from wikilake.sources.dump import PAGE_SCHEMA, write_titles
 from wikilake.sources.tables import read_table, table_path
 
 from wikilake.plans.views import DECEMBER_2024, DEFAULT_REPORT_PROJECT, DEFAULT_TOP_PROJECT
@@ -45,7 +45,7 @@ def extract_titles(spark: SparkSession, tables_dir: str, output_dir: str | None
     index = page_index(pages)
     index.write.mode("overwrite").parquet(f"{out}/page_index")
     written = spark.read.parquet(f"{out}/page_index")
-    written.where(F.col("title").isNotNull()).select("title").write.mode("overwrite").text(f"{out}/titles")
+    write_titles(page_titles(written), f"{out}/titles")
     return written
 
 
@@ -297,6 +297,14 @@ def sample_dump_pages(spark: SparkSession, tables_dir: str, fraction: float = 0.
     return kept.select("id", namespace("_t.title").alias("namespace"))
 
 
+def top_list_url(
+    project: str = DEFAULT_TOP_PROJECT, access: str = "all-access", day: str = "2024-12-01", views_base: str = VIEWS_API_BASE
+) -> str:
+    """URL of the service's daily top-articles list for one project, access method and day."""
+    y, m, d = day.split("-")
+    return f"{views_base}/metrics/pageviews/top/{project}/{access}/{y}/{m}/{d}"
+
+
 def build_api_requests(
     spark: SparkSession,
     tables_dir: str,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wikilake.functions.text import canonical_category
 from wikilake.functions.time import in_utc_days, utc_month
 from wikilake.operators.dump import dump_titles
+from wikilake.operators.joins import enrich_titles
 from wikilake.operators.revisions import distinct_revisions
 from wikilake.operators.sequence import sequence_lag, sequence_running_sum
 from wikilake.operators.topk import top_k
@@ -222,8 +223,8 @@ def edits_report_capped(spark: SparkSession, tables_dir: str, cap: int = SERVICE
 def _edits_per_title(spark: SparkSession, tables_dir: str, cap: int | None) -> DataFrame:
     pages = read_table(spark, tables_dir, "dump_pages")
     counts = _revisions(spark, tables_dir, "title").groupBy("title").agg(F.count(F.lit(1)).alias("n"))
-    joined = dump_titles(pages).join(counts, "title", "left")
-    edits = F.coalesce(F.col("n"), F.lit(0)).cast("long")
+    joined = enrich_titles(dump_titles(pages), counts, "n", default=0)
+    edits = F.col("n").cast("long")
     if cap is not None:
         edits = F.least(edits, F.lit(cap).cast("long"))
     return joined.select("title", edits.alias("edits"))

@@ -18,7 +18,7 @@ from wikilake.operators.classify import (
     lexicon_logits_by_join,
     score_labels,
 )
-from wikilake.operators.dump import dump_titles
+from wikilake.operators.dump import drop_empty_titles, dump_titles
 from wikilake.operators.views import valid_views
 from wikilake.session import cut_lineage, fresh_dir
 from wikilake.sources.tables import read_table
@@ -78,7 +78,7 @@ def topic_views(
 
 def title_file_lines(title_lines: DataFrame) -> DataFrame:
     """Titles of title-file lines: every line except the empty one, unchanged."""
-    return title_lines.where(F.col("line") != "").select(F.col("line").alias("title"))
+    return drop_empty_titles(title_lines.select(F.col("line").alias("title")))
 
 
 def write_categorized(df: DataFrame, path: str, quote_all: bool = False) -> None:

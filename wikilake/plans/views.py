@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wikilake.functions.text import article_title
 from wikilake.functions.time import as_date, utc_date, utc_hour_of_day
 from wikilake.operators.dump import dump_titles
-from wikilake.operators.joins import keep_present
+from wikilake.operators.joins import enrich_titles, keep_present
 from wikilake.operators.topk import top_k, top_k_per_group
 from wikilake.operators.views import MOBILE, daily_article_views, daily_totals, sum_where, valid_views
 from wikilake.sources.tables import read_table
@@ -204,13 +204,20 @@ def pageviews_report(
     project: str = DEFAULT_REPORT_PROJECT,
     first_day: str = DECEMBER_2024[0],
     last_day: str = DECEMBER_2024[1],
+    access: str | None = None,
+    agent: str | None = None,
 ) -> DataFrame:
-    """Total views per dump title for one project and inclusive UTC day range; NULL when
-    no counted view matches the title (an article matches with ``_`` read as space)."""
+    """Total views per dump title for one project and inclusive UTC day range (all
+    access methods and agents unless given); NULL when no counted view matches the title
+    (an article matches with ``_`` read as space)."""
     pages = read_table(spark, tables_dir, "dump_pages")
     valid = valid_views(_views(spark, tables_dir), project=project, first_day=first_day, last_day=last_day)
+    if access is not None:
+        valid = valid.where(F.col("access") == access)
+    if agent is not None:
+        valid = valid.where(F.col("agent") == agent)
     per_title = valid.groupBy(article_title("article").alias("title")).agg(F.sum("views").alias("views"))
-    return dump_titles(pages).join(per_title, "title", "left").select("title", "views")
+    return enrich_titles(dump_titles(pages), per_title, "views").select("title", "views")
 
 
 def pages_without_views(spark: SparkSession, tables_dir: str, project: str = DEFAULT_TOP_PROJECT) -> DataFrame:
