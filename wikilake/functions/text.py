@@ -47,7 +47,9 @@ def python_str_repr(s: Column | str) -> Column:
     """The text Python's ``repr`` gives for a string.
 
     Single quotes unless the text holds ``'`` and no ``"``; backslashes, the chosen quote
-    and tab, line feed and carriage return are escaped as Python escapes them.
+    and tab, line feed and carriage return are escaped as Python escapes them. Other
+    characters Python counts as non-printable (other control and format characters) are
+    written as they are, where Python would write ``\\x..``/``\\u..`` escapes.
     """
     col = _c(s)
     escaped = F.replace(col, F.lit("\\"), F.lit("\\\\"))
