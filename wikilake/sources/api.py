@@ -55,6 +55,16 @@ def http_transport(user_agent: str = USER_AGENT, timeout: float = 10.0) -> Trans
 RETRY_STATUS = (429, 500, 502, 503, 504)
 
 
+def _transient(error: Exception) -> bool:
+    """Timeouts and dropped connections are worth another attempt; a name that does not
+    resolve or a malformed URL is not."""
+    import urllib.error
+
+    if isinstance(error, urllib.error.URLError) and not isinstance(error, urllib.error.HTTPError):
+        error = error.reason if isinstance(error.reason, Exception) else error
+    return isinstance(error, (TimeoutError, ConnectionError))
+
+
 def _fetch_partition(
     batches: Iterator[pd.DataFrame],
     transport_factory: Callable[[], Transport],
@@ -66,13 +76,15 @@ def _fetch_partition(
         out = []
         for title, kind, url in zip(batch["title"], batch["kind"], batch["url"]):
             for attempt in range(1, retries + 2):
-                status, body, error = None, None, None
+                status, body, error, retry = None, None, None, False
                 try:
                     status, body = get(url)
+                    retry = status in RETRY_STATUS
                 except Exception as e:  # a failed request is data, not a task failure
                     error = f"{type(e).__name__}: {e}"
+                    retry = _transient(e)
                 out.append((title, kind, url, attempt, status, body, error, _dt.datetime.now(_dt.timezone.utc)))
-                if status is not None and status not in RETRY_STATUS:
+                if not retry:
                     break
                 if attempt <= retries:
                     time.sleep(backoff * attempt)
