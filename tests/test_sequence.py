@@ -31,3 +31,18 @@ def test_lag_position_and_running_sum(spark):
             run += f
             prev = seq[pos - 2] if pos > 1 else (None, None, None)
             assert result[(k, o)] == (prev[1], prev[0], pos, run), (k, o)
+
+
+def test_rank_in_groups_matches_row_number(spark):
+    from pyspark.sql import Window
+
+    from wikilake.operators.topk import rank_in_groups
+
+    rng = random.Random(3)
+    # Made-up rows for the test: many ties on small values, one big group.
+    rows = [(rng.choice(["g1", "g1", "g1", "g2"]), f"{rng.choice('abcde')}{i}", rng.choice([1, 1, 1, 2, 3, 50])) for i in range(800)]
+    df = spark.createDataFrame(rows, "g string, article string, views long")
+    got = {(r["g"], r["article"]): r["rank"] for r in rank_in_groups(df, ["g"]).collect()}
+    w = Window.partitionBy("g").orderBy(F.col("views").desc(), F.col("article").asc())
+    exp = {(r["g"], r["article"]): r["rank"] for r in df.withColumn("rank", F.row_number().over(w)).collect()}
+    assert got == exp

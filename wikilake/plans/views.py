@@ -16,7 +16,7 @@ from wikilake.functions.text import article_title
 from wikilake.functions.time import as_date, utc_date, utc_hour_of_day
 from wikilake.operators.dump import dump_titles
 from wikilake.operators.joins import enrich_titles, keep_present
-from wikilake.operators.topk import top_k, top_k_per_group
+from wikilake.operators.topk import rank_in_groups, top_k, top_k_per_group
 from wikilake.operators.views import MOBILE, daily_article_views, daily_totals, sum_where, valid_views
 from wikilake.sources.tables import read_table
 
@@ -119,8 +119,7 @@ def top_articles_every_day(spark: SparkSession, tables_dir: str, k: int = 100) -
 
 def _daily_ranks(valid: DataFrame) -> DataFrame:
     per_day = valid.groupBy("project", "day", "article").agg(F.sum("views").alias("views"))
-    order = Window.partitionBy("project", "day").orderBy(F.col("views").desc(), F.col("article").asc())
-    return per_day.withColumn("rank", F.row_number().over(order).cast("int"))
+    return rank_in_groups(per_day, ["project", "day"])
 
 
 def rank_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
