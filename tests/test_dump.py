@@ -356,3 +356,43 @@ def test_dump_revision_history_and_edits(spark, sf001, fragments):
         for pid, e in per_page.items()
     )
     assert sorted(rows(X.edits_from_dump_xml(spark, sf001))) == expected
+
+
+def test_redirect_views_rollup(spark, sf001, pages):
+    from tests.oracle import duck
+
+    sql = """
+    WITH usable AS (SELECT * FROM pageviews WHERE article IS NOT NULL AND views >= 0),
+    valid AS (
+      SELECT *, CAST(timezone('UTC', hour) AS DATE) AS day FROM (
+        SELECT *, row_number() OVER (PARTITION BY collector, hour, project, article, access, agent
+                                     ORDER BY loaded_at DESC, views DESC) AS rn FROM usable) WHERE rn = 1)
+    SELECT replace(article, '_', ' '), sum(views) FROM valid
+    WHERE project = 'en.wikipedia' AND day BETWEEN DATE '2024-12-01' AND DATE '2024-12-31' GROUP BY 1
+    """
+    views = dict(duck(sf001).execute(sql).fetchall())
+    edges = _redirects(pages)
+
+    def final(start):
+        seen, cur = {start}, edges[start]
+        while cur in edges:
+            if cur in seen:
+                return None
+            seen.add(cur)
+            cur = edges[cur]
+        return cur
+
+    direct = collections.Counter()
+    via = collections.Counter()
+    present = set()
+    for title, v in views.items():
+        if title in edges:
+            f = final(title)
+            if f is not None:
+                via[f] += int(v)
+                present.add(f)
+        else:
+            direct[title] += int(v)
+            present.add(title)
+    expected = sorted((t, direct[t], via[t], direct[t] + via[t]) for t in present)
+    assert sorted(rows(D.redirect_views_rollup(spark, sf001))) == expected

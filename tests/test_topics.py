@@ -124,3 +124,30 @@ def test_categorize_dump_titles_default_scorer(spark, sf001, words):
     got = rows(P.categorize_dump_titles(spark, sf001))
     for title, label, s, category in got:
         assert category == score(title, words)[3] and label == score(title, words)[1]
+
+
+VALID_DEC = """
+WITH usable AS (SELECT * FROM pageviews WHERE article IS NOT NULL AND views >= 0),
+valid AS (
+  SELECT *, CAST(timezone('UTC', hour) AS DATE) AS day FROM (
+    SELECT *, row_number() OVER (PARTITION BY collector, hour, project, article, access, agent
+                                 ORDER BY loaded_at DESC, views DESC) AS rn FROM usable) WHERE rn = 1)
+SELECT replace(article, '_', ' '), sum(views) FROM valid
+WHERE project = 'en.wikipedia' AND day BETWEEN DATE '2024-12-01' AND DATE '2024-12-31' GROUP BY 1
+"""
+
+
+def test_topic_views(spark, sf001, words):
+    from tests.oracle import duck
+
+    views = dict(duck(sf001).execute(VALID_DEC).fetchall())
+    titles = {p["title"] for p in brute.load(sf001, "dump_pages") if p["title"]}
+    per_label = collections.defaultdict(lambda: [0, 0, 0])
+    for t in titles:
+        entry = per_label[score(t, words)[1]]
+        v = views.get(t)
+        entry[0] += 1
+        entry[1] += 1 if v is not None and v > 0 else 0
+        entry[2] += int(v or 0)
+    expected = sorted((label, a, b, c) for label, (a, b, c) in per_label.items())
+    assert sorted(rows(P.topic_views(spark, sf001))) == expected
