@@ -210,3 +210,48 @@ def test_api_report_preview_with_recorded_service(spark, tmp_path):
     assert set(got) == set(titles)
     for t in titles:
         assert got[t] == ((None, "None", None) if t == titles[1] else (7, "['Category:X']", 3))
+
+
+def test_table_and_api_paths_agree(spark):
+    """Bodies built from the tables with to_json decode to the table-path reports."""
+    from pyspark.sql import functions as F
+
+    from wikilake.functions.responses import decode_categories, decode_edits, decode_pageviews
+    from wikilake.functions.text import article_title
+    from wikilake.operators.views import valid_views
+    from wikilake.plans import categories as C
+    from wikilake.plans import edits as E
+    from wikilake.plans import views as V
+    from wikilake.sources.tables import read_table
+
+    root = os.path.join(data_root(), "sf0.01")
+    daily = (
+        valid_views(read_table(spark, root, "pageviews"), "simple.wikipedia", "2024-12-01", "2024-12-31")
+        .groupBy(article_title("article").alias("title"), "day")
+        .agg(F.sum("views").alias("views"))
+    )
+    bodies = daily.groupBy("title").agg(F.to_json(F.struct(F.collect_list(F.struct("views")).alias("items"))).alias("body"))
+    api = bodies.select("title", decode_pageviews(F.lit(200), "body").alias("views"))
+    table = V.pageviews_report(spark, root).where(F.col("views").isNotNull())
+    assert sorted(api.join(table.select("title"), "title", "left_semi").collect()) == sorted(table.collect())
+
+    revs = read_table(spark, root, "revisions").select("title", "rev_id").distinct()
+    rev_bodies = revs.groupBy("title").agg(
+        F.to_json(
+            F.struct(F.struct(F.create_map(F.lit("1"), F.struct(F.collect_list(F.struct(F.col("rev_id").alias("revid"))).alias("revisions"))).alias("pages")).alias("query"))
+        ).alias("body")
+    )
+    api_edits = {r["title"]: r["edits"] for r in rev_bodies.select("title", decode_edits(F.lit(200), "body").alias("edits")).collect()}
+    for r in E.edits_report(spark, root).collect():
+        assert api_edits.get(r["title"], 0) == r["edits"]
+
+    report = C.categories_report(spark, root)
+    cat_bodies = report.select(
+        "title",
+        F.to_json(
+            F.struct(F.struct(F.create_map(F.lit("7"), F.struct(F.transform("categories", lambda c: F.struct(c.alias("title"))).alias("categories"))).alias("pages")).alias("query"))
+        ).alias("body"),
+        "categories",
+    )
+    decoded = cat_bodies.select("categories", decode_categories(F.lit(200), "body").alias("api")).collect()
+    assert all(r["categories"] == r["api"] for r in decoded)
