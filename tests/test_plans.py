@@ -16,7 +16,7 @@ PYTHON_STEPS = {
     "fetch_api_responses": "web client",
 }
 MODULES = [views, edits, categories, dump, fragments, responses, topics, sketches, ingest, reports]
-SIDE_EFFECTS = {"fetch_api_responses", "api_report_preview"}
+SIDE_EFFECTS = {"fetch_api_responses", "api_report_preview", "api_trending_report"}
 # Scores are checkpointed before the result is built, so its final plan reads them back.
 SCORED_BEFORE = {"categorize_titles"}
 NOT_JOBS = {"model_scorer_factory"}

@@ -255,3 +255,28 @@ def test_table_and_api_paths_agree(spark):
     )
     decoded = cat_bodies.select("categories", decode_categories(F.lit(200), "body").alias("api")).collect()
     assert all(r["categories"] == r["api"] for r in decoded)
+
+
+def test_api_trending_report_with_recorded_service(spark, tmp_path):
+    from wikilake.plans.responses import api_trending_report
+
+    root = os.path.join(data_root(), "sf0.01")
+    titles = sorted({p["title"] for p in brute.load(root, "dump_pages") if p["title"]})[:2]
+    articles = [{"article": "Not_In_Dump_Anywhere", "views": 900}] + [
+        {"article": t.replace(" ", "_"), "views": 100 - i} for i, t in enumerate(titles)
+    ]
+
+    # A made-up service for the test: the first attempt times out, the second answers.
+    def factory():
+        calls = []
+
+        def get(url):
+            calls.append(url)
+            if len(calls) == 1:
+                raise TimeoutError("made-up timeout")
+            return 200, json.dumps({"items": [{"articles": articles}]})
+
+        return get
+
+    got = sorted(tuple(r) for r in api_trending_report(spark, root, transport_factory=factory, output_dir=str(tmp_path / "t")).collect())
+    assert got == [(i + 2, t, 100 - i) for i, t in enumerate(titles)]
