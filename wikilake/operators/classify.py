@@ -46,11 +46,11 @@ def title_pieces(title: Column | str) -> Column:
 
 def label_word_lists(topic_words: DataFrame, n_labels: int = len(DEFAULT_LABELS)) -> list[list[str]] | None:
     """Word lists per label position 1..n, or None when the table is too large to inline."""
-    words = topic_words.select("label_pos", "word").distinct()
-    if words.limit(BROADCAST_ROW_LIMIT + 1).count() > BROADCAST_ROW_LIMIT:
+    words = topic_words.select("label_pos", "word").distinct().limit(BROADCAST_ROW_LIMIT + 1).collect()
+    if len(words) > BROADCAST_ROW_LIMIT:
         return None
     lists: list[list[str]] = [[] for _ in range(n_labels)]
-    for r in words.collect():
+    for r in words:
         if 1 <= r["label_pos"] <= n_labels:
             lists[r["label_pos"] - 1].append(r["word"])
     return [sorted(ws) for ws in lists]
