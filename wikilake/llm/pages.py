@@ -47,18 +47,27 @@ SIBLINGS = {n: g for g in ("p", "li", "dt dd", "tr", "td th", "option") for n in
 ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split()
 )
-#: What names of elements, classes and ids say before any page was seen, as log odds of content.
+#: What names of elements (in brackets), classes, ids and roles say before any page was seen, as
+#: log odds of content.
 PRIOR = {
-    **dict.fromkeys("article main entry story post body-text articlebody".split(), 3.0),
-    **dict.fromkeys("nav header footer aside form head title button menu dialog".split(), -6.0),
+    **dict.fromkeys("<article> <main> article main entry story post".split(), 3.0),
+    **dict.fromkeys("<nav> <header> <footer> <aside> <form> <head> <title> <button> <menu> <dialog>".split(), -6.0),
     **dict.fromkeys(
         "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent disclaimer "
-        "masthead navbar newsletter notice pagination popup promo related replies reply share sharing sidebar social "
-        "sponsor sponsored subscribe toolbar widget navigation complementary contentinfo alert".split(),
+        "footer masthead menu nav navbar newsletter notice pagination popup promo related replies reply share sharing "
+        "sidebar social sponsor sponsored subscribe toolbar widget navigation complementary contentinfo alert".split(),
         -6.0,
     ),
 }
 
+#: Log odds of a single name from which on its element is taken for certain not to be content,
+#: however much text like an article's it holds. What it holds is content only within an element
+#: whose own name says so, like an article in a form around the whole page.
+CERTAIN = -5.0
+
+#: Most that any feature but the names above can say. Features of a text depend on each other.
+WEAK = 1.0
+
 
 class Node:
     """An element, or a block of text if ``text`` is set."""
@@ -134,9 +143,9 @@ def parse(html: str) -> list[Node]:
 
 def _element_features(name: str, rest: str) -> tuple[str, ...]:
     if not rest or "=" not in rest:
-        return (name,)
+        return (f"<{name}>",)
     marks = " ".join("".join(m) for m in _NAMES.findall(rest)).lower()
-    return (name, *re.split(r"[\s_]+", marks)) if marks else (name,)
+    return (f"<{name}>", *re.split(r"[\s_-]+", marks)) if marks else (f"<{name}>",)
 
 
 def _text_features(text: str, linked: int, parent: Node) -> tuple[str, ...]:
@@ -157,10 +166,9 @@ class ContentModel:
         count, weights = len(nodes), self.weights
         own = [0.0] * count
         for i, node in enumerate(nodes):
-            total = 0.0
-            for f in node.features:
-                total += weights.get(f, 0.0)
-            own[i] = math.exp(max(-30.0, min(30.0, total)))
+            evidence = [weights.get(f, 0.0) for f in node.features]
+            if not evidence or min(evidence) > CERTAIN:
+                own[i] = math.exp(max(-30.0, min(30.0, sum(evidence))))
         # up[i]: odds of content from the node and all below it; message: what it tells its parent.
         up, message = own, [1.0] * count
         for i in range(count - 1, 0, -1):
@@ -168,13 +176,16 @@ class ContentModel:
             odds = up[i]
             message[i] = (yes * odds + 1 - yes) / (no * odds + 1 - no)
             parent = nodes[i].parent
-            up[parent] = min(1e30, max(1e-30, up[parent] * message[i]))
+            if up[parent]:
+                up[parent] = min(1e30, max(1e-30, up[parent] * message[i]))
         odds = [0.0] * count
         odds[0] = up[0] * 0.01  # a page as such is not content
         for i in range(1, count):
             no, yes = self.child[nodes[i].text is not None]
+            if not odds[nodes[i].parent] and max((weights.get(f, 0.0) for f in nodes[i].features), default=0.0) <= WEAK:
+                continue
             above = odds[nodes[i].parent] / message[i]
-            odds[i] = min(1e30, max(1e-30, up[i] * (above * yes + no) / (above * (1 - yes) + 1 - no)))
+            odds[i] = min(1e30, up[i] * (above * yes + no) / (above * (1 - yes) + 1 - no))
         return [o / (1 + o) for o in odds]
 
     def main_text(self, html: str | None) -> str:
@@ -203,7 +214,8 @@ def fit_content_model(pages: Iterator[tuple[str, list[bool]]] | list[tuple[str,
         yes, no = seen[True][feature], seen[False][feature]
         ratio = math.log((yes + 1) / (total[True] + 2)) - math.log((no + 1) / (total[False] + 2))
         trust = (yes + no) / (yes + no + 20)
-        weights[feature] = (1 - trust) * PRIOR.get(feature, 0.0) + trust * max(-6.0, min(6.0, ratio))
+        most = 6.0 if feature in PRIOR else WEAK
+        weights[feature] = (1 - trust) * PRIOR.get(feature, 0.0) + trust * max(-most, min(most, ratio))
     child = {}
     for is_text in (False, True):
         no, yes = (
