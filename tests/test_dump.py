@@ -50,8 +50,7 @@ def test_namespace_counts(spark, sf001, pages):
         top = brute.newest(rs)
         text = brute.rev(top, "text") if brute.rev(top, "id") is not None else None
         redirect = text is not None and brute.re.match(r"[ \t\n\r\f\v]*#redirect", text, brute.re.I) is not None
-        for r in rs:
-            groups[(ns_of(r["title"]), redirect)].add(pid)
+        groups[(ns_of(top["title"]), redirect)].add(pid)
     expected = sorted((k[0], k[1], len(v)) for k, v in groups.items())
     assert sorted(rows(D.namespace_counts(spark, sf001))) == expected
 

@@ -3,8 +3,7 @@ batching of the input gives the same stored table."""
 
 from __future__ import annotations
 
-
-
+import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import _norm, assert_same
@@ -25,7 +24,7 @@ def test_incremental_daily_views_matches_one_pass(spark, sf001, tmp_path):
     before = rows(got)
     views = read_table(spark, sf001, "pageviews")
     INC.update_daily_views(spark, store, views)
-    assert rows(spark.read.parquet(store + "/daily").select("project", "article", "day", "views")) == before
+    assert rows(INC.read_days(spark, store, "daily").select("project", "article", "day", "views")) == before
 
 
 def test_incremental_daily_views_one_run(spark, sf001, tmp_path):
@@ -55,8 +54,26 @@ def test_incremental_categorize_titles(spark, sf001, tmp_path):
     once = T.lexicon_labels(T.title_file_lines(lines).distinct(), words).select("title", "category")
     assert rows(got) == rows(once)
     INC.label_new_titles(spark, store, lines, words, "again")
-    assert rows(spark.read.parquet(store + "/labels").select("title", "category")) == rows(once)
+    assert rows(INC.read_labels(spark, store)) == rows(once)
     titles = [r[0] for r in rows(got)]
     assert len(titles) == len(set(titles))
 
 
+
+
+@pytest.mark.parametrize("job", [INC.incremental_daily_views, INC.merge_page_index, INC.incremental_categorize_titles])
+def test_a_run_stopped_at_its_last_write_is_made_good(spark, sf001, tmp_path, monkeypatch, job):
+    append, calls = INC.append_log, []
+
+    def stop(entries, store):
+        calls.append(store)
+        if len(calls) == 3:
+            raise RuntimeError("made-up stop")
+        append(entries, store)
+
+    monkeypatch.setattr(INC, "append_log", stop)
+    store = str(tmp_path / "stopped")
+    with pytest.raises(RuntimeError, match="made-up stop"):
+        job(spark, sf001, store=store)
+    again = rows(job(spark, sf001, store=store))
+    assert again == rows(job(spark, sf001, store=str(tmp_path / "whole")))

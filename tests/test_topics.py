@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import glob
 import math
+import math
 import os
 import re
 
@@ -71,14 +72,12 @@ def test_categorize_titles_lexicon(spark, sf001, words, tmp_path):
     assert sorted(got) == sorted(expected)
     files = glob.glob(out + "/part-*.csv")
     with open(files[0], encoding="utf-8") as f:
-        assert f.readline().rstrip("\n") == "title||category"
-    back = spark.read.option("header", "true").option("sep", "||").option("multiLine", "true").csv(out)
-    assert back.count() == len(lines)
+        assert f.readline().rstrip("\n") == '"title"||"category"'
 
 
-def test_quote_all_round_trips(spark, sf001, tmp_path):
+def test_written_labels_read_back_unchanged(spark, sf001, tmp_path):
     out = str(tmp_path / "quoted")
-    got = sorted(rows(P.categorize_titles_lexicon(spark, sf001, output_dir=out, quote_all=True)))
+    got = sorted(rows(P.categorize_titles_lexicon(spark, sf001, output_dir=out)))
     back = (
         spark.read.option("header", "true").option("sep", "||").option("multiLine", "true")
         .option("ignoreLeadingWhiteSpace", "false")
@@ -126,6 +125,30 @@ def test_categorize_dump_titles_default_scorer(spark, sf001, words):
         assert category == score(title, words)[3] and label == score(title, words)[1]
 
 
+def test_stored_model_labels_match_the_model(spark, sf001, tmp_path):
+    import base64
+
+    from wikilake.operators.classify import DEFAULT_LABELS, OnnxNliScorer
+
+    out = P.categorize_titles_with_stored_model(spark, sf001, output_dir=str(tmp_path / "m")).collect()
+    lines = [r["line"] for r in brute.load(sf001, "title_lines") if r["line"] != ""]
+    assert sorted(r["title"] for r in out) == sorted(lines)
+    files = {r["file"]: base64.b64decode(r["content"]) for r in brute.load(sf001, "nli_model")}
+    scorer = OnnxNliScorer(files)
+    for r in out[:: max(1, len(out) // 40)]:
+        odds = [math.exp(x) for x in scorer([r["title"]], DEFAULT_LABELS)[0].tolist()]
+        best = max(range(26), key=lambda i: (odds[i], -i))
+        assert (r["label"], r["score"]) == (DEFAULT_LABELS[best], pytest.approx(odds[best] / sum(odds), rel=1e-5))
+
+
+def test_scoring_uses_the_tasks_asked_for(spark):
+    from wikilake.operators.classify import WordListScorer, score_labels
+
+    titles = spark.createDataFrame([(f"title {i}",) for i in range(50)], "title string").coalesce(1)
+    scored = score_labels(titles, lambda: WordListScorer([["title"]]), ["art"], tasks=5)
+    assert scored.rdd.getNumPartitions() == 5 and scored.where("logits[0] = 1").count() == 50
+
+
 VALID_DEC = """
 WITH usable AS (SELECT * FROM pageviews WHERE article IS NOT NULL AND views >= 0),
 valid AS (

@@ -1,8 +1,7 @@
 """wikilake: Spark jobs for wiki dumps, page views, edit histories and category links.
 
 The package is a library of ``DataFrame -> DataFrame`` operators and of named jobs
-built from them. Everything runs on the caller's ``SparkSession``; no rows are
-collected to the driver.
+built from them. Everything runs on the caller's ``SparkSession``.
 
 Layout:
 
@@ -12,6 +11,7 @@ Layout:
   sketches, topic scoring, incremental stores)
 * ``plans``     the named jobs, each ``job(spark, tables_dir, **params) -> DataFrame``
 * ``streaming`` Structured Streaming jobs over the view log and the revision history
+* ``llm``       operators that prepare text corpora for training language models
 """
 
 __version__ = "0.1.0"

@@ -17,7 +17,9 @@ the highest score, ties to the earlier label.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator, Sequence
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -25,8 +27,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wikilake.operators.joins import BROADCAST_ROW_LIMIT
-
 # Candidate topic labels, in the order that sets their positions 1-26.
 DEFAULT_LABELS = (
     "technology", "science", "history", "art", "sports", "politics", "education",
@@ -44,15 +44,13 @@ def title_pieces(title: Column | str) -> Column:
     return F.array_distinct(F.split(F.lower(col), "[^a-z]+"))
 
 
-def label_word_lists(topic_words: DataFrame, n_labels: int = len(DEFAULT_LABELS)) -> list[list[str]] | None:
-    """Word lists per label position 1..n, or None when the table is too large to inline."""
-    words = topic_words.select("label_pos", "word").distinct().limit(BROADCAST_ROW_LIMIT + 1).collect()
-    if len(words) > BROADCAST_ROW_LIMIT:
-        return None
+def label_word_lists(topic_words: DataFrame, n_labels: int = len(DEFAULT_LABELS)) -> list[list[str]]:
+    """Word lists per label position 1..n. The table is a setting, kept by hand, so it is read whole."""
     lists: list[list[str]] = [[] for _ in range(n_labels)]
-    for r in words:
-        if 1 <= r["label_pos"] <= n_labels:
-            lists[r["label_pos"] - 1].append(r["word"])
+    for r in topic_words.select("label_pos", "word").distinct().collect():
+        if not 1 <= r["label_pos"] <= n_labels:
+            raise ValueError(f"word {r['word']!r} belongs to label {r['label_pos']} of {n_labels}")
+        lists[r["label_pos"] - 1].append(r["word"])
     return [sorted(ws) for ws in lists]
 
 
@@ -68,20 +66,6 @@ def lexicon_logits(title: Column | str, word_lists: Sequence[Sequence[str]]) ->
     return F.array(*[c.cast("double") for c in per_label])
 
 
-def lexicon_logits_by_join(titles: DataFrame, topic_words: DataFrame, n_labels: int = len(DEFAULT_LABELS)) -> DataFrame:
-    """The word-list logits for word tables too large to inline: pieces are joined to the
-    words and counted per (title, label); adds ``logits`` to ``titles`` (one row per
-    distinct title)."""
-    words = topic_words.select("word", "label_pos").distinct()
-    pieces = titles.select("title", F.explode(title_pieces("title")).alias("word"))
-    hits = pieces.join(words, "word").groupBy("title", "label_pos").agg(F.count(F.lit(1)).alias("n"))
-    per_title = hits.groupBy("title").agg(F.map_from_entries(F.collect_list(F.struct("label_pos", "n"))).alias("m"))
-    logits = F.transform(
-        F.sequence(F.lit(1), F.lit(n_labels)), lambda i: F.coalesce(F.col("m")[i], F.lit(0)).cast("double")
-    )
-    return titles.join(per_title, "title", "left").select(*titles.columns, logits.alias("logits"))
-
-
 def softmax(logits: Column | str) -> Column:
     """Softmax of an array of logits (max-shifted); NULL stays NULL."""
     col = F.col(logits) if isinstance(logits, str) else logits
@@ -142,35 +126,43 @@ class WordListScorer:
 class OnnxNliScorer:
     """Zero-shot scorer over a natural-language-inference model exported to ONNX.
 
-    ``model_dir`` holds ``model.onnx`` and a ``tokenizer.json``. For each title and label
-    the premise is the title and the hypothesis ``template.format(label)``; the logit of
-    the entailment class is the label's logit. Loaded once per task.
+    For each title and label the premise is the title and the hypothesis
+    ``template.format(label)``, encoded whole; the logit of the entailment class is the
+    label's logit. ``files`` holds the contents of ``model.onnx``, ``tokenizer.json`` and,
+    if there is one, ``config.json``, which names the entailment class and the padding.
     """
 
-    def __init__(self, model_dir: str, template: str = "This example is {}.", entailment_index: int = 2, batch: int = 32):
+    def __init__(self, files: dict[str, bytes], template: str = "This example is {}."):
         import onnxruntime
         from tokenizers import Tokenizer
 
-        self.session = onnxruntime.InferenceSession(f"{model_dir}/model.onnx")
-        self.tokenizer = Tokenizer.from_file(f"{model_dir}/tokenizer.json")
-        self.tokenizer.enable_padding()
-        self.tokenizer.enable_truncation(512)
+        config = json.loads(files.get("config.json", b"{}"))
+        options = onnxruntime.SessionOptions()
+        options.intra_op_num_threads = 1  # Spark runs one task per core
+        self.session = onnxruntime.InferenceSession(files["model.onnx"], options)
+        self.tokenizer = Tokenizer.from_str(files["tokenizer.json"].decode())
+        self.tokenizer.no_truncation()
+        self.tokenizer.enable_padding(pad_id=config.get("pad_token_id", 0))
         self.template = template
-        self.entailment_index = entailment_index
-        self.batch = batch
+        self.entailment = {k.lower(): v for k, v in config.get("label2id", {}).items()}.get("entailment", 2)
         self.inputs = {i.name for i in self.session.get_inputs()}
 
     def __call__(self, titles: list[str], labels: Sequence[str]) -> np.ndarray:
-        pairs = [(t, self.template.format(lab)) for t in titles for lab in labels]
-        logits = []
-        for i in range(0, len(pairs), self.batch):
-            enc = self.tokenizer.encode_batch(pairs[i : i + self.batch])
-            feed = {"input_ids": np.array([e.ids for e in enc], dtype=np.int64)}
-            if "attention_mask" in self.inputs:
-                feed["attention_mask"] = np.array([e.attention_mask for e in enc], dtype=np.int64)
-            out = self.session.run(None, feed)[0]
-            logits.append(out[:, self.entailment_index])
-        return np.concatenate(logits).reshape(len(titles), len(labels))
+        return np.stack([self._logits(t, labels) for t in titles])
+
+    def _logits(self, title: str, labels: Sequence[str]) -> np.ndarray:
+        """The title's pairs make one batch, so other titles cannot change its result."""
+        encoded = self.tokenizer.encode_batch([(title, self.template.format(label)) for label in labels])
+        feed = {"input_ids": np.array([e.ids for e in encoded], dtype=np.int64)}
+        if "attention_mask" in self.inputs:
+            feed["attention_mask"] = np.array([e.attention_mask for e in encoded], dtype=np.int64)
+        return self.session.run(None, feed)[0][:, self.entailment]
+
+
+def read_model_files(model_dir: str) -> dict[str, bytes]:
+    """The files of a model folder that :class:`OnnxNliScorer` needs."""
+    names = ("model.onnx", "tokenizer.json", "config.json")
+    return {n: Path(model_dir, n).read_bytes() for n in names if n != "config.json" or Path(model_dir, n).exists()}
 
 
 def _score_batches(
@@ -192,13 +184,21 @@ def _score_batches(
 
 
 def score_labels(
-    titles: DataFrame, scorer_factory: Callable[[], Scorer], labels: Sequence[str] = DEFAULT_LABELS
+    titles: DataFrame,
+    scorer_factory: Callable[[], Scorer],
+    labels: Sequence[str] = DEFAULT_LABELS,
+    tasks: int | None = None,
 ) -> DataFrame:
-    """Logits per distinct title from a pluggable scorer, one scorer per task."""
+    """Logits per distinct title from a pluggable scorer, one scorer per task.
+
+    Scoring is the slow part however few bytes the titles have, so they are dealt out to
+    ``tasks`` tasks, by default as many as the cluster runs at once.
+    """
+    tasks = tasks or titles.sparkSession.sparkContext.defaultParallelism
     schema = T.StructType([T.StructField("title", T.StringType()), T.StructField("logits", T.ArrayType(T.DoubleType()))])
     labels = tuple(labels)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return _score_batches(batches, scorer_factory, labels)
 
-    return titles.select("title").mapInPandas(run, schema)
+    return titles.select("title").distinct().repartition(tasks).mapInPandas(run, schema)

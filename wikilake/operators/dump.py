@@ -57,9 +57,9 @@ def latest_row_per_title(pages: DataFrame, *cols: str) -> DataFrame:
 
 
 def latest_row_per_id(pages: DataFrame) -> DataFrame:
-    """Per non-NULL id, ``rev_id`` and ``text`` of its row with the largest ``revision.id``."""
+    """Per non-NULL id, ``rev_id``, ``text`` and ``title`` of its row with the largest ``revision.id``."""
     rows = pages.where(F.col("id").isNotNull()).select(
-        "id", F.col("revision.id").alias("rev_id"), F.col("revision.text").alias("text")
+        "id", "title", F.col("revision.id").alias("rev_id"), F.col("revision.text").alias("text")
     )
     key = F.struct(
         F.col("rev_id").isNull().alias("k0"),
@@ -67,5 +67,7 @@ def latest_row_per_id(pages: DataFrame) -> DataFrame:
         F.col("text").isNull().alias("k2"),
         F.col("text").alias("text"),
         F.col("rev_id").alias("rev_id"),
+        F.col("title").isNull().alias("k3"),
+        F.col("title").alias("title"),
     )
-    return rows.groupBy("id").agg(F.min(key).alias("_b")).select("id", "_b.rev_id", "_b.text")
+    return rows.groupBy("id").agg(F.min(key).alias("_b")).select("id", "_b.rev_id", "_b.text", "_b.title")

@@ -131,6 +131,6 @@ def _iterate(
             done += 1
         x = cut_lineage(x)
         change = x.agg(F.max(F.abs(F.col("x") - F.col("old")) / F.col("x"))).first()[0]
-        if change is not None and change < tol:
-            break
-    return x
+        if change is None or change < tol:
+            return x
+    raise RuntimeError(f"ranks still change by more than {tol} after {max_iter} rounds")

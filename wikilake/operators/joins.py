@@ -7,20 +7,6 @@ from pyspark.sql import functions as F
 
 from wikilake.session import cut_lineage
 
-# Largest row count of a side that is broadcast after counting it.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint for ``df`` when a count proves it has at most ``limit`` rows.
-
-    The count is one cheap pass over a small parameter table (label word lists, project
-    codes). A larger side is returned unchanged and joins by shuffle.
-    """
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
-
-
 def keep_present(rows: DataFrame, key: str, titles: DataFrame, title_col: str = "title") -> DataFrame:
     """Rows of a bounded list (a top-k list) whose ``key`` equals some title of ``titles``.
 

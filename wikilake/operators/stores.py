@@ -1,13 +1,15 @@
 """Small helpers for jobs that keep a stored table across runs.
 
-State lives in the store folder as Spark-written tables, so the same code works on any
-file system Spark can write to: a one-row ``_mark`` table holds the high mark of the
-last completed run, and data tables are replaced per partition with dynamic partition
-overwrite. A run writes its mark last; a run that stops before that is simply redone.
+Every run writes its data to a folder of its own and then appends one file to the store's
+log, which names what the run has finished. Readers only see what the log names, and nothing
+written earlier is replaced. So a run that stops at any point leaves the store as it was,
+and running it again gives the full result.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
@@ -20,17 +22,16 @@ def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def read_mark(spark: SparkSession, store: str, column: str = "mark"):
-    """The high mark of the last completed run, or None before the first run."""
-    marks = read_or_none(spark, f"{store}/_mark")
-    if marks is None:
-        return None
-    row = marks.first()
-    return None if row is None else row[column]
+def new_run() -> str:
+    """A name for a run's own folders."""
+    return uuid.uuid4().hex
+
+
+def read_log(spark: SparkSession, store: str) -> DataFrame | None:
+    """What finished runs have recorded, or None before the first one."""
+    return read_or_none(spark, f"{store}/_log")
 
 
-def write_mark(spark: SparkSession, store: str, value, type_ddl: str, column: str = "mark") -> None:
-    """Record the high mark of a completed run (replacing the previous one)."""
-    spark.createDataFrame([(value,)], f"{column} {type_ddl}").coalesce(1).write.mode("overwrite").parquet(
-        f"{store}/_mark"
-    )
+def append_log(entries: DataFrame, store: str) -> None:
+    """Record a finished run; its rows go into one file, so they appear together."""
+    entries.coalesce(1).write.mode("append").parquet(f"{store}/_log")

@@ -52,18 +52,13 @@ def extract_titles(spark: SparkSession, tables_dir: str, output_dir: str | None
 def namespace_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pages (distinct ids) per namespace, redirects apart.
 
-    A page is a redirect when the text of its newest row starts with ``#redirect``.
+    The newest row of a page tells its namespace, and whether it is a redirect: its text
+    then starts with ``#redirect``.
     """
-    pages = _pages(spark, tables_dir).where(F.col("id").isNotNull())
-    per_id = latest_row_per_id(pages).select(
-        "id", (F.col("rev_id").isNotNull() & starts_as_redirect("text")).alias("redirect")
-    )
-    spaces = pages.select("id", namespace("title").alias("namespace")).distinct()
-    return (
-        spaces.join(per_id, "id")
-        .groupBy("namespace", "redirect")
-        .agg(F.count_distinct("id").alias("pages"))
-    )
+    newest = latest_row_per_id(_pages(spark, tables_dir))
+    redirect = F.col("rev_id").isNotNull() & starts_as_redirect("text")
+    spaces = newest.select(namespace("title").alias("namespace"), redirect.alias("redirect"))
+    return spaces.groupBy("namespace", "redirect").agg(F.count(F.lit(1)).alias("pages"))
 
 
 def _redirect_edges(pages: DataFrame) -> DataFrame:

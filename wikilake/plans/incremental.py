@@ -9,15 +9,14 @@ which equals one run over everything.
 from __future__ import annotations
 
 import datetime as _dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wikilake.operators.stores import read_mark, read_or_none, write_mark
+from wikilake.operators.stores import append_log, new_run, read_log
 from wikilake.operators.views import latest_per_identity, usable_rows
 from wikilake.functions.time import utc_date
-from wikilake.session import fresh_dir
+from wikilake.session import cut_lineage, fresh_dir
 from wikilake.sources.tables import read_table
 
 # ---------------------------------------------------------------- daily views
@@ -27,42 +26,36 @@ def update_daily_views(spark: SparkSession, store: str, new_rows: DataFrame, mar
     """Fold view-log rows loaded after the store's high mark into the stored tables.
 
     The store keeps every counted delivery (``deliveries``, one row per identity, the
-    latest load) and the daily totals (``daily``), both partitioned by day. Only days
-    touched by new rows are recomputed and replaced, so late rows correct their own day
-    and restatements replace the earlier count. ``mark`` is the new high mark; it is
-    written last.
+    latest load) and the daily totals (``daily``). A run writes the days touched by new rows
+    anew, so late rows correct their own day and restatements replace the earlier count. The
+    log then tells, with the new high mark, which run holds each day.
     """
-    last = read_mark(spark, store)
+    log = read_log(spark, store)
+    last = None if log is None else log.agg(F.max("mark")).first()[0]
     rows = new_rows if last is None else new_rows.where(F.col("loaded_at") > F.lit(last))
     if mark is not None:
         rows = rows.where(F.col("loaded_at") <= F.lit(mark))
-    fresh = latest_per_identity(usable_rows(rows)).withColumn("day", utc_date("hour"))
-    run = fresh_dir(spark, "daily-views-run")
-    fresh.write.mode("overwrite").parquet(f"{run}/fresh")
-    fresh = spark.read.parquet(f"{run}/fresh")
-    touched = fresh.select("day").distinct()
-    stored = read_or_none(spark, f"{store}/deliveries")
-    merged = fresh
-    if stored is not None:
-        merged = fresh.unionByName(stored.join(touched, "day", "left_semi").select(*fresh.columns))
-    merged = latest_per_identity(merged).withColumn("day", utc_date("hour"))
-    # Stage the merged days first: the store cannot be read and replaced in one job.
-    merged.write.mode("overwrite").parquet(f"{run}/merged")
-    merged = spark.read.parquet(f"{run}/merged")
-    (
-        merged.hint("rebalance", "day")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(f"{store}/deliveries")
-    )
+    merged = cut_lineage(latest_per_identity(usable_rows(rows)).withColumn("day", utc_date("hour")))
+    mark = mark or merged.agg(F.max("loaded_at")).first()[0]
+    if mark is None:
+        return
+    touched = merged.select("day").distinct()
+    if log is not None:
+        stored = read_days(spark, store, "deliveries").join(touched, "day", "left_semi")
+        merged = latest_per_identity(merged.unionByName(stored.select(*merged.columns))).withColumn("day", utc_date("hour"))
+    run = new_run()
+    merged.hint("rebalance", "day").write.partitionBy("day").parquet(f"{store}/deliveries/run={run}")
+    merged = spark.read.schema(merged.schema).parquet(f"{store}/deliveries/run={run}")
     daily = merged.groupBy("project", "article", "day").agg(F.sum("views").alias("views"))
-    daily.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "day"
-    ).parquet(f"{store}/daily")
-    new_mark = mark if mark is not None else fresh.agg(F.max("loaded_at")).first()[0]
-    if new_mark is not None:
-        write_mark(spark, store, new_mark, "timestamp")
+    daily.hint("rebalance", "day").write.partitionBy("day").parquet(f"{store}/daily/run={run}")
+    entry = spark.createDataFrame([(run, mark)], "run string, mark timestamp")
+    append_log(entry.join(touched, F.lit(True), "left"), store)
+
+
+def read_days(spark: SparkSession, store: str, table: str) -> DataFrame:
+    """Each day of a stored table from the last finished run that wrote it."""
+    live = read_log(spark, store).where("day is not null").groupBy("day").agg(F.max_by("run", "mark").alias("run"))
+    return spark.read.parquet(f"{store}/{table}").join(live, ["run", "day"], "left_semi").drop("run")
 
 
 def incremental_daily_views(
@@ -83,10 +76,10 @@ def incremental_daily_views(
         epoch = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)
         for cut in cuts:
             update_daily_views(spark, store, views, mark=epoch + _dt.timedelta(microseconds=cut))
-    daily = read_or_none(spark, f"{store}/daily")
-    if daily is None:
+    log = read_log(spark, store)
+    if log is None or log.where("day is not null").isEmpty():
         return spark.createDataFrame([], "project string, article string, day date, views bigint")
-    return daily.select("project", "article", "day", "views")
+    return read_days(spark, store, "daily").select("project", "article", "day", "views")
 
 
 # ---------------------------------------------------------------- page index
@@ -121,34 +114,26 @@ def best_per_id(rows: DataFrame) -> DataFrame:
 def merge_page_batch(spark: SparkSession, store: str, batch: DataFrame, batch_id: str) -> None:
     """Merge one batch of dump page rows into the stored page index.
 
-    Each merge writes a new snapshot of the index and then records the batch id in the
-    ``_merged`` table of the snapshot; readers use the snapshot named in ``_current``. A
-    batch already merged is skipped, and a merge stopped before its pointer is written
-    leaves the previous snapshot current, so rerunning it is safe.
+    Each merge writes a new snapshot of the index and then records it with the batch id in
+    the store's log. A batch already merged is skipped, and a merge stopped before it is
+    recorded leaves the previous snapshot current, so rerunning it is safe.
     """
-    current = read_or_none(spark, f"{store}/_current")
-    cur = None if current is None else current.first()
-    cur_path = None if cur is None else cur["path"]
-    merged_ids = set()
-    if cur_path is not None:
-        done = read_or_none(spark, f"{cur_path}/_merged")
-        merged_ids = set() if done is None else {r["batch_id"] for r in done.collect()}
-    if batch_id in merged_ids:
+    log = read_log(spark, store)
+    if log is not None and not log.where(F.col("batch_id") == batch_id).isEmpty():
         return
-    incoming = best_per_id(_index_rows(batch))
-    if cur_path is not None:
-        incoming = best_per_id(incoming.unionByName(spark.read.parquet(f"{cur_path}/index")))
-    snapshot = f"{store}/snapshot-{uuid.uuid4().hex[:12]}"
-    incoming.write.mode("overwrite").parquet(f"{snapshot}/index")
-    spark.createDataFrame([(b,) for b in sorted(merged_ids | {batch_id})], "batch_id string").coalesce(1).write.mode(
-        "overwrite"
-    ).parquet(f"{snapshot}/_merged")
-    spark.createDataFrame([(snapshot,)], "path string").coalesce(1).write.mode("overwrite").parquet(f"{store}/_current")
+    merged = best_per_id(_index_rows(batch))
+    if log is not None:
+        merged = best_per_id(merged.unionByName(read_page_index(spark, store)))
+    number = 1 if log is None else log.agg(F.max("number")).first()[0] + 1
+    run = new_run()
+    merged.write.parquet(f"{store}/index/{run}")
+    append_log(spark.createDataFrame([(number, batch_id, run)], "number long, batch_id string, run string"), store)
 
 
 def read_page_index(spark: SparkSession, store: str) -> DataFrame:
-    cur = spark.read.parquet(f"{store}/_current").first()["path"]
-    return spark.read.parquet(f"{cur}/index").select("id", "title", "rev_id", "timestamp")
+    """The page index as the last finished merge left it."""
+    run = read_log(spark, store).agg(F.max_by("run", "number")).first()[0]
+    return spark.read.parquet(f"{store}/index/{run}").select("id", "title", "rev_id", "timestamp")
 
 
 def merge_page_index(spark: SparkSession, tables_dir: str, batches: int = 4, store: str | None = None) -> DataFrame:
@@ -166,32 +151,36 @@ def merge_page_index(spark: SparkSession, tables_dir: str, batches: int = 4, sto
 
 
 def label_new_titles(spark: SparkSession, store: str, title_lines: DataFrame, topic_words: DataFrame, run_id: str) -> None:
-    """Label the distinct non-empty titles of ``title_lines`` that the store lacks and
-    append them as the run's own folder; a run id already present is skipped."""
+    """Label the distinct non-empty titles of ``title_lines`` that the store lacks; a run id
+    that the store's log already holds is skipped."""
     from wikilake.plans.topics import lexicon_labels, title_file_lines
 
-    stored = read_or_none(spark, f"{store}/labels")
-    if stored is not None and stored.where(F.col("run_id") == run_id).limit(1).count() > 0:
-        return
+    log = read_log(spark, store)
     titles = title_file_lines(title_lines).distinct()
-    if stored is not None:
-        titles = titles.join(stored.select("title"), "title", "left_anti")
-    labels = lexicon_labels(titles, topic_words).select("title", "category")
-    labels.write.mode("overwrite").parquet(f"{store}/labels/run_id={run_id}")
+    if log is not None:
+        if not log.where(F.col("run_id") == run_id).isEmpty():
+            return
+        titles = titles.join(read_labels(spark, store).select("title"), "title", "left_anti")
+    run = new_run()
+    lexicon_labels(titles, topic_words).select("title", "category").write.parquet(f"{store}/labels/run={run}")
+    append_log(spark.createDataFrame([(run_id, run)], "run_id string, run string"), store)
 
 
-def incremental_categorize_titles(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
-    """The label table after runs over growing title files: run k sees the first k files
-    (in name order) and labels only titles not labelled before."""
+def read_labels(spark: SparkSession, store: str) -> DataFrame:
+    """Title and category from all finished runs."""
+    runs = read_log(spark, store).select("run")
+    return spark.read.parquet(f"{store}/labels").join(runs, "run", "left_semi").select("title", "category")
+
+
+def incremental_categorize_titles(
+    spark: SparkSession, tables_dir: str, runs: int = 4, store: str | None = None
+) -> DataFrame:
+    """The label table after ``runs`` runs, each over title files that arrived since the last
+    one; only titles not labelled before are labelled."""
     store = store or fresh_dir(spark, "incremental_categorize_titles")
     lines = read_table(spark, tables_dir, "title_lines")
     words = read_table(spark, tables_dir, "topic_words")
-    files = sorted(r["file"] for r in lines.select("file").distinct().collect())
-    for k in range(1, len(files) + 1):
-        seen = lines.where(F.col("file").isin(files[:k]))
-        label_new_titles(spark, store, seen, words, f"run-{k:05d}")
-    stored = read_or_none(spark, f"{store}/labels")
-    if stored is None:
-        return spark.createDataFrame([], "title string, category string")
-    return stored.select("title", "category")
-
+    for k in range(runs):
+        arrived = F.pmod(F.xxhash64("file"), F.lit(runs)) == k
+        label_new_titles(spark, store, lines.where(arrived), words, f"run-{k:05d}")
+    return read_labels(spark, store)

@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wikilake.operators.joins import broadcast_if_small
 from wikilake.operators.revisions import distinct_revisions
 from wikilake.operators.views import IDENTITY, latest_per_identity
 from wikilake.functions.time import utc_date
@@ -24,7 +23,7 @@ def ingest_pageviews(spark: SparkSession, tables_dir: str, output_dir: str | Non
     """
     out = output_dir or fresh_dir(spark, "ingest_pageviews")
     views = read_table(spark, tables_dir, "pageviews")
-    projects = broadcast_if_small(read_table(spark, tables_dir, "wiki_projects").select("project").distinct())
+    projects = read_table(spark, tables_dir, "wiki_projects").select("project").distinct()
     known = projects.withColumn("_known", F.lit(True))
     tagged = views.join(known, "project", "left").withColumn(
         "reason",

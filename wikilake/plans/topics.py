@@ -15,7 +15,7 @@ from wikilake.operators.classify import (
     label_word_lists,
     labelled,
     lexicon_logits,
-    lexicon_logits_by_join,
+    read_model_files,
     score_labels,
 )
 from wikilake.operators.dump import drop_empty_titles, dump_titles
@@ -30,11 +30,7 @@ MODEL_DIR_CONF = "wikilake.classify.model_dir"
 
 def lexicon_labels(titles: DataFrame, topic_words: DataFrame) -> DataFrame:
     """Word-list labels for a ``title`` column: scores, best, score, hits, category."""
-    word_lists = label_word_lists(topic_words)
-    if word_lists is not None:
-        return labelled(titles, lexicon_logits("title", word_lists))
-    with_logits = lexicon_logits_by_join(titles, topic_words)
-    return labelled(with_logits, F.col("logits")).drop("logits")
+    return labelled(titles, lexicon_logits("title", label_word_lists(topic_words)))
 
 
 def _dump_title_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,11 +77,11 @@ def title_file_lines(title_lines: DataFrame) -> DataFrame:
     return drop_empty_titles(title_lines.select(F.col("line").alias("title")))
 
 
-def write_categorized(df: DataFrame, path: str, quote_all: bool = False) -> None:
+def write_categorized(df: DataFrame, path: str, quote_all: bool = True) -> None:
     """Write ``title, category`` as CSV with header and delimiter ``||``, replacing ``path``.
 
-    ``quote_all`` quotes every field, which keeps outer spaces and trailing bars intact
-    when the file is read back.
+    Every field is quoted, which keeps outer spaces, trailing bars and carriage returns intact
+    when the file is read back; ``quote_all=False`` quotes only where the format asks for it.
     """
     writer = df.select("title", "category").write.mode("overwrite").option("header", "true").option("sep", "||")
     if quote_all:
@@ -96,7 +92,7 @@ def write_categorized(df: DataFrame, path: str, quote_all: bool = False) -> None
 
 
 def categorize_titles_lexicon(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, quote_all: bool = False
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, quote_all: bool = True
 ) -> DataFrame:
     """Label every non-empty title line with the word-list scorer and write the
     ``title||category`` CSV; returns the labelled lines (repeats kept)."""
@@ -112,14 +108,15 @@ def model_scorer_factory(spark: SparkSession, tables_dir: str):
     ``wikilake.classify.model_dir`` setting, else the word-list stand-in."""
     model_dir = spark.conf.get(MODEL_DIR_CONF, None)
     if model_dir:
-        return lambda: OnnxNliScorer(model_dir)
+        files = read_model_files(model_dir)
+        return lambda: OnnxNliScorer(files)
     word_lists = label_word_lists(read_table(spark, tables_dir, "topic_words"))
     return lambda: WordListScorer(word_lists)
 
 
 def _model_labels(titles: DataFrame, factory) -> DataFrame:
     """Score each distinct title once with the pluggable scorer, then label natively."""
-    scored = score_labels(titles.select("title").distinct(), factory)
+    scored = score_labels(titles, factory)
     return labelled(scored, F.col("logits")).drop("logits")
 
 
@@ -141,6 +138,22 @@ def categorize_titles(
     return result
 
 
+def categorize_titles_with_stored_model(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Label every non-empty title line with the entailment model stored in ``nli_model``.
+
+    The table holds the model's files in base64. A model that does not load fails the job;
+    a title that cannot be scored is ``uncategorized`` in the ``title||category`` CSV and has no
+    score. Returns title, label and score, repeats kept.
+    """
+    rows = read_table(spark, tables_dir, "nli_model").select("file", F.unbase64("content").alias("data")).collect()
+    files = {r["file"]: bytes(r["data"]) for r in rows}
+    OnnxNliScorer(files)
+    result = categorize_titles(spark, tables_dir, lambda: OnnxNliScorer(files), output_dir)
+    return result.select("title", F.col("best").alias("label"), "score")
+
+
 def categorize_dump_titles(spark: SparkSession, tables_dir: str, scorer_factory=None) -> DataFrame:
     """Label every distinct dump title by zero-shot inference: best label, its score and
     the ``label (s.ss)`` text."""

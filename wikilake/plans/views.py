@@ -183,7 +183,7 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     included; views sums the non-negative views.
     """
     views = _views(spark, tables_dir)
-    delay = F.unix_seconds("loaded_at") - (F.unix_seconds("hour") + F.lit(3600))
+    delay = (F.unix_micros("loaded_at") - F.unix_micros("hour")) / 1e6 - 3600
     bucket = (
         F.when(delay <= 3600, "within_1h")
         .when(delay <= 86400, "within_1d")
