@@ -83,3 +83,14 @@ def cut_lineage(df):
     out = cached.checkpoint(eager=True)
     cached.unpersist()
     return out
+
+
+def store(df):
+    """Write ``df`` to the work folder as a table of its own and read it from there.
+
+    Like :func:`cut_lineage`, but as compressed columns and without holding rows in executor
+    memory; the partitioning of ``df`` is lost.
+    """
+    path = fresh_dir(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
