@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wikilake.session import cut_lineage
+from wikilake.session import store
 
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -21,12 +21,12 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     edges = links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where(
         F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col("u") != F.col("v"))
     )
-    edges = cut_lineage(edges.distinct())
+    edges = store(edges.distinct())
     state = _fingerprint(edges)
     while True:
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         edges = _to_smallest(both, F.col("v") > F.col("u")).distinct()
-        edges = cut_lineage(_to_smallest(edges, F.lit(True)).distinct())
+        edges = store(_to_smallest(edges, F.lit(True)).distinct())
         before, state = state, _fingerprint(edges)
         if state == before:
             break

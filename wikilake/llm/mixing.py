@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from wikilake.session import cut_lineage
+from wikilake.session import store
 from wikilake.sources.tables import read_table
 
 #: Most times that the mix repeats a text.
@@ -167,4 +167,4 @@ def take_mix(docs: DataFrame, text: str = "text", **options) -> DataFrame:
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document a mix of the sources by weights 5, 2, 1 takes."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", word_count("text").alias("size"))
-    return mix_sources(cut_lineage(docs)).select("doc_id", "size", "source_size", "target", "taken")
+    return mix_sources(store(docs)).select("doc_id", "size", "source_size", "target", "taken")

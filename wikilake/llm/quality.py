@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wikilake.llm.words import NOT_SPACE, Words, ngrams, word_slices
-from wikilake.session import cut_lineage
+from wikilake.session import store
 from wikilake.sources.tables import read_table
 
 #: Counters of each model.
@@ -120,7 +120,7 @@ def resample(
     scored = docs.withColumns(
         {"log_weight": importance(docs.sparkSession, weights, F.col(text)) * strength, "draw": -F.log(-F.log(uniform))}
     )
-    scored = cut_lineage(scored.drop(text).withColumn("draw", F.col("log_weight") + F.col("draw")))
+    scored = store(scored.drop(text).withColumn("draw", F.col("log_weight") + F.col("draw")))
     k = round(scored.count() * share)
     least = kth_largest(scored, "draw", k) if k else float("inf")
     return scored.withColumn("selected", F.col("draw") >= F.lit(least))

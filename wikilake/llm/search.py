@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from wikilake.session import cut_lineage
+from wikilake.session import store
 from wikilake.sources.tables import read_table
 
 #: Vectors of a group.
@@ -100,9 +100,9 @@ def top_products(
     rows = rows.where("id is not null and v is not null")
     # Ranges of lengths; the hash spreads vectors of one length over several ranges.
     rows = rows.repartitionByRange(F.desc("length"), F.xxhash64("id")).sortWithinPartitions(F.desc("length"))
-    rows = cut_lineage(rows)
+    rows = store(rows)
     asked = queries.select(F.col(vec_id).alias("id"), F.col(vector).cast("array<bigint>").alias("v"))
-    asked = cut_lineage(asked.where("id is not null and v is not null"))
+    asked = store(asked.where("id is not null and v is not null"))
     blocks = asked.count() // QUERY_ROWS + 1
     found = None
     for block in range(blocks):

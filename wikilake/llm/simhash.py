@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from wikilake.llm.components import connected_components
-from wikilake.session import cut_lineage
+from wikilake.session import store
 from wikilake.sources.tables import read_table
 
 #: Shingles whose bits are counted at once.
@@ -80,7 +80,7 @@ def near_fingerprints(fingerprints: DataFrame, column: str = "fingerprint") -> D
     Returns every different ``fingerprint`` and its ``component``, the smallest fingerprint
     of the group, which is the fingerprint itself if it has no neighbour. NULLs are ignored.
     """
-    own = cut_lineage(fingerprints.select(F.col(column).alias("f")).where("f is not null").distinct())
+    own = store(fingerprints.select(F.col(column).alias("f")).where("f is not null").distinct())
 
     balls = own.select("f", F.explode(_variants(F.col("f"), range(64))).alias("variant"))
     met = balls.groupBy("variant").agg(F.collect_list("f").alias("near")).where(F.size("near") > 1)
@@ -96,8 +96,8 @@ def near_fingerprints(fingerprints: DataFrame, column: str = "fingerprint") -> D
     )
     sent = grouped.select("f", "g", odd.alias("odd"), F.explode(F.when(odd, half_variants).otherwise(halves)).alias("h"))
     mixed = sent.groupBy("h").agg(F.min("g").alias("g0"), F.max("g").alias("g1"), F.bool_or("odd"), F.bool_and("odd"))
-    mixed = cut_lineage(mixed.where("g0 != g1 and `bool_or(odd)` and not `bool_and(odd)`").select("h"))
-    sent = cut_lineage(sent.join(mixed, "h", "left_semi"))
+    mixed = store(mixed.where("g0 != g1 and `bool_or(odd)` and not `bool_and(odd)`").select("h"))
+    sent = store(sent.join(mixed, "h", "left_semi"))
     pairs = sent.where("odd").alias("x").join(
         sent.where("not odd").alias("y"),
         (F.col("x.h") == F.col("y.h"))
@@ -119,7 +119,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     a group of only such documents has a null ``component_id``. ``component`` is the smallest
     fingerprint of the group, and ``row_key`` a hash of id and text.
     """
-    rows = cut_lineage(
+    rows = store(
         docs.select(
             F.col(doc_id).alias("doc_id"),
             simhash(F.col(text), shingle_words).alias("fingerprint"),

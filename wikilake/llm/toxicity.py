@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from wikilake.llm.words import Words, hash_ranges, word_slices
-from wikilake.session import cut_lineage
+from wikilake.session import store
 from wikilake.sources.tables import read_table
 
 #: Hashed features.
@@ -183,7 +183,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     draw = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
     labels = labels.select("doc_id", "toxic").distinct().withColumn("k", F.row_number().over(draw))
     labels = labels.where(F.col("k") <= 2 * DOCS_PER_GRADE).drop("k")
-    labelled = cut_lineage(docs.join(F.broadcast(labels), "doc_id"))
+    labelled = store(docs.join(F.broadcast(labels), "doc_id"))
     binary = fit_severity(labelled, "toxic")
     model = fit_severity(grade_by_repetition(labelled, binary))
     severity = expected_severity(spark, model, F.col("text"))
