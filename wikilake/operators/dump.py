@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wikilake.session import store
+
 
 def page_index(pages: DataFrame) -> DataFrame:
     """``id, title, timestamp``: the revision timestamp lifted to the top level, as text."""
@@ -30,44 +32,34 @@ def dump_titles(pages: DataFrame) -> DataFrame:
     return pages.select("title").where(F.col("title").isNotNull() & (F.col("title") != "")).distinct()
 
 
-def latest_row_per_title(pages: DataFrame, *cols: str) -> DataFrame:
-    """Per distinct non-NULL, non-empty title, its row with the largest ``revision.id``.
+def newest_row_value(pages: DataFrame, key: str, value: Column) -> DataFrame:
+    """Per non-NULL ``key`` (``id`` or ``title``), ``value`` of its row with the largest ``revision.id``.
 
-    Ties go to the smaller text by code point. NULL revision ids rank lowest. ``cols`` are
-    extra columns (expressions over the page row) carried along; ``text`` is always kept.
-    One hash aggregate with a partial step: repeated copies of a page are folded in the
-    map tasks.
+    Ties go to the smaller text by code point, then to the smaller title; NULL revision ids
+    and texts rank last. ``value`` is an expression over the page row. It is computed before
+    the shuffle, which carries a hash in place of the text. Only keys whose newest revision
+    comes with different texts are read a second time, with their texts.
     """
-    rows = pages.where(F.col("title").isNotNull() & (F.col("title") != "")).select(
-        "title",
-        F.col("revision.id").alias("rev_id"),
-        F.col("revision.text").alias("text"),
-        *[F.col(c) for c in cols],
-    )
-    key = F.struct(
-        F.col("rev_id").isNull().alias("k0"),
-        (-F.col("rev_id")).alias("k1"),
-        F.col("text").isNull().alias("k2"),
-        F.col("text").alias("text"),
-        F.col("rev_id").alias("rev_id"),
-        *[F.col(c) for c in cols],
-    )
-    best = rows.groupBy("title").agg(F.min(key).alias("_b"))
-    return best.select("title", "_b.rev_id", "_b.text", *[f"_b.{c}" for c in cols])
-
-
-def latest_row_per_id(pages: DataFrame) -> DataFrame:
-    """Per non-NULL id, ``rev_id``, ``text`` and ``title`` of its row with the largest ``revision.id``."""
-    rows = pages.where(F.col("id").isNotNull()).select(
-        "id", "title", F.col("revision.id").alias("rev_id"), F.col("revision.text").alias("text")
+    text = F.col("revision.text")
+    age = [
+        F.col("revision.id").isNull().alias("k0"),
+        (-F.col("revision.id")).alias("k1"),
+        text.isNull().alias("k2"),
+    ]
+    rest = [F.col("title").isNull().alias("k3"), F.col("title").alias("k4"), value.alias("value")]
+    mark = F.xxhash64(text)
+    keyed = pages.where(F.col(key).isNotNull())
+    rows = keyed.select(
+        key,
+        F.struct(*age, mark.alias("mark"), *rest).alias("low"),
+        F.struct(*age, F.bitwise_not(mark).alias("mark")).alias("high"),
     )
-    key = F.struct(
-        F.col("rev_id").isNull().alias("k0"),
-        (-F.col("rev_id")).alias("k1"),
-        F.col("text").isNull().alias("k2"),
-        F.col("text").alias("text"),
-        F.col("rev_id").alias("rev_id"),
-        F.col("title").isNull().alias("k3"),
-        F.col("title").alias("title"),
+    newest = rows.groupBy(key).agg(F.min("low").alias("low"), F.min("high").alias("high"))
+    newest = store(
+        newest.select(key, "low.value", (F.col("low.mark") != F.bitwise_not(F.col("high.mark"))).alias("tied"))
     )
-    return rows.groupBy("id").agg(F.min(key).alias("_b")).select("id", "_b.rev_id", "_b.text", "_b.title")
+    # Stored by themselves, so that Spark knows their size when it plans the join.
+    tied = store(newest.where("tied").select(key))
+    again = keyed.join(tied, key, "left_semi").select(key, F.struct(*age, text.alias("text"), *rest).alias("row"))
+    settled = again.groupBy(key).agg(F.min("row").alias("row")).select(key, "row.value")
+    return newest.where("not tied").select(key, "value").unionByName(settled)

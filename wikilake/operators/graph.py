@@ -8,7 +8,6 @@ folder, so plans stay flat and a lost executor costs one round, not the whole li
 from __future__ import annotations
 
 import contextlib
-import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,31 +21,34 @@ def resolve_chains(edges: DataFrame, src: str = "title", dst: str = "target") ->
     Returns one row per ``src``: ``final``, the first node reached that has no edge, and
     ``hops``, the edges followed; both NULL when the walk enters a loop.
 
-    Pointer doubling: after round r every walk has jumped 2^r edges (or stopped at its
-    end), so ``ceil(log2(n)) + 1`` rounds resolve all chains among n edges and whatever is
-    still unresolved then is caught in a loop. Each round is one equi-join of the jump
-    table with itself.
+    Pointer doubling: in every round the walks that are still under way jump on by the jump
+    of the node they have reached, so their length doubles. Walks that have ended take no
+    further part but to be looked up. As every chain holds walks of all shorter lengths, a
+    round in which no walk ends leaves only those caught in loops.
     """
-    jump = edges.select(F.col(src).alias("node"), F.col(dst).alias("to"), F.lit(1).cast("long").alias("hops")).cache()
-    n = jump.count()
-    rounds = int(math.ceil(math.log2(n))) + 1 if n > 1 else 1
+    jump = cut_lineage(edges.select(F.col(src).alias("node"), F.col(dst).alias("to"), F.lit(1).cast("long").alias("hops")))
     nodes = jump.select(F.col("node").alias("key"))
-    for r in range(rounds):
-        nxt = jump.select(F.col("node").alias("mid"), F.col("to").alias("to2"), F.col("hops").alias("hops2"))
-        jump = jump.join(nxt, jump["to"] == nxt["mid"], "left").select(
-            "node",
-            F.coalesce("to2", "to").alias("to"),
-            (F.col("hops") + F.coalesce("hops2", F.lit(0))).alias("hops"),
+    ended = F.col("key").isNull().alias("ended")
+    jump = cut_lineage(jump.join(nodes, jump["to"] == nodes["key"], "left").select("node", "to", "hops", ended))
+    done, walking = jump.where("ended"), jump.where("not ended")
+    before, left = None, walking.count()
+    while left and left != before:
+        step = done.unionByName(walking).toDF("mid", "to2", "hops2", "ended2")
+        jump = cut_lineage(
+            walking.join(step, F.col("to") == F.col("mid")).select(
+                "node",
+                F.col("to2").alias("to"),
+                (F.col("hops") + F.col("hops2")).alias("hops"),
+                F.col("ended2").alias("ended"),
+            )
         )
-        # The table is used twice per round, so its plan would double each round.
-        jump = cut_lineage(jump)
-    # A walk ended when its current node has no edge of its own.
-    ended = jump.join(nodes, jump["to"] == nodes["key"], "left_anti").select("node", "to", "hops")
-    looped = jump.join(nodes, jump["to"] == nodes["key"], "left_semi").select(
-        "node", F.lit(None).cast("string").alias("to"), F.lit(None).cast("long").alias("hops")
-    )
-    return ended.unionByName(looped).select(
-        F.col("node").alias(src), F.col("to").alias("final"), F.col("hops").cast("int").alias("hops")
+        done, walking = done.unionByName(jump.where("ended")), jump.where("not ended")
+        before, left = left, walking.count()
+    looped = walking.select("node", F.lit(None).cast("string").alias("to"), F.lit(None).cast("long").alias("hops"))
+    return (
+        done.drop("ended")
+        .unionByName(looped)
+        .select(F.col("node").alias(src), F.col("to").alias("final"), F.col("hops").cast("int").alias("hops"))
     )
 
 

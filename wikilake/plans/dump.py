@@ -15,10 +15,10 @@ from wikilake.functions.hashing import sha1_base36
 from wikilake.functions.text import article_title, namespace, percent_encode
 from wikilake.functions.time import parse_iso_instant
 from wikilake.functions.wikitext import redirect_target, starts_as_redirect, wiki_links
-from wikilake.operators.dump import dump_titles, latest_row_per_id, latest_row_per_title, page_index, page_titles
+from wikilake.operators.dump import dump_titles, newest_row_value, page_index, page_titles
 from wikilake.operators.graph import pagerank, resolve_chains
 from wikilake.operators.views import valid_views
-from wikilake.session import fresh_dir
+from wikilake.session import fresh_dir, store
 from wikilake.sources.dump import PAGE_SCHEMA, write_titles
 from wikilake.sources.tables import read_table, table_path
 
@@ -55,15 +55,15 @@ def namespace_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     The newest row of a page tells its namespace, and whether it is a redirect: its text
     then starts with ``#redirect``.
     """
-    newest = latest_row_per_id(_pages(spark, tables_dir))
-    redirect = F.col("rev_id").isNotNull() & starts_as_redirect("text")
-    spaces = newest.select(namespace("title").alias("namespace"), redirect.alias("redirect"))
+    redirect = F.col("revision.id").isNotNull() & starts_as_redirect("revision.text")
+    space = F.struct(namespace("title").alias("namespace"), redirect.alias("redirect"))
+    spaces = newest_row_value(_pages(spark, tables_dir), "id", space).select("value.namespace", "value.redirect")
     return spaces.groupBy("namespace", "redirect").agg(F.count(F.lit(1)).alias("pages"))
 
 
 def _redirect_edges(pages: DataFrame) -> DataFrame:
-    latest = latest_row_per_title(pages)
-    return latest.select("title", redirect_target("text").alias("target")).where(F.col("target").isNotNull())
+    targets = newest_row_value(pages.where(F.col("title") != ""), "title", redirect_target("revision.text"))
+    return targets.select("title", F.col("value").alias("target")).where(F.col("target").isNotNull())
 
 
 def redirect_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,8 +169,8 @@ def wikitext_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The page-link graph of the dump from ``[[...]]`` markup of each title's newest row:
     (source, target, occurrences, whether the target is a dump title)."""
     pages = _pages(spark, tables_dir)
-    latest = latest_row_per_title(pages)
-    links = latest.select(F.col("title").alias("source"), F.explode(wiki_links("text")).alias("target"))
+    latest = newest_row_value(pages.where(F.col("title") != ""), "title", wiki_links("revision.text"))
+    links = latest.select(F.col("title").alias("source"), F.explode("value").alias("target"))
     counted = links.where(F.col("source") != F.col("target")).groupBy("source", "target").agg(
         F.count(F.lit(1)).alias("count")
     )
@@ -184,14 +184,11 @@ def wikitext_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 def link_rank(spark: SparkSession, tables_dir: str, damping: float = 0.85) -> DataFrame:
     """PageRank of dump titles over the wikitext link graph, with in-link counts."""
     nodes = dump_titles(_pages(spark, tables_dir))
-    edges = (
-        wikitext_links(spark, tables_dir)
-        .where(F.col("target_exists"))
-        .select(F.col("source").alias("src"), F.col("target").alias("dst"))
-        .distinct()
-    )
+    links = wikitext_links(spark, tables_dir).where(F.col("target_exists"))
+    # Read by the degrees, the rounds and the in-link counts. Links are one row per pair already.
+    edges = store(links.select(F.col("source").alias("src"), F.col("target").alias("dst")))
     ranks = pagerank(nodes, edges, damping=damping)
-    in_links = edges.groupBy(F.col("dst").alias("title")).agg(F.count_distinct("src").alias("in_links"))
+    in_links = edges.groupBy(F.col("dst").alias("title")).agg(F.count(F.lit(1)).alias("in_links"))
     return ranks.join(in_links, "title", "left").select(
         "title", "rank", F.coalesce("in_links", F.lit(0)).alias("in_links")
     )
@@ -247,15 +244,17 @@ def duplicate_dump_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     whether all copies are identical in every field."""
     pages = _pages(spark, tables_dir).where(F.col("id").isNotNull())
     whole = F.struct(*[F.col(c) for c in pages.columns])
+    # Found by id alone, so that only repeated pages are compared with their texts.
+    repeated = store(pages.groupBy("id").count().where("count >= 2").select("id"))
     return (
-        pages.groupBy("id")
+        pages.join(repeated, "id", "left_semi")
+        .groupBy("id")
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.count_distinct("revision.id").alias("revisions"),
             F.count_distinct("title").alias("titles"),
             F.count_distinct(whole).alias("_variants"),
         )
-        .where(F.col("copies") >= 2)
         .select("id", "copies", "revisions", "titles", (F.col("_variants") == 1).alias("identical"))
     )
 

@@ -125,14 +125,18 @@ def _daily_ranks(valid: DataFrame) -> DataFrame:
 def rank_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per project, day and article ranked on that day and the day before: both ranks and
     the change (positive when the article rose)."""
-    ranks = _daily_ranks(valid_views(_views(spark, tables_dir))).select("project", "day", "article", "rank")
-    prev = ranks.select(
-        "project", "article", F.date_add("day", 1).alias("day"), F.col("rank").alias("prev_rank")
-    )
-    joined = ranks.join(prev, ["project", "day", "article"], "inner")
-    return joined.select(
-        "project", "day", "article", "prev_rank", "rank", (F.col("prev_rank") - F.col("rank")).cast("int").alias("change")
+    ranks = _daily_ranks(valid_views(_views(spark, tables_dir)))
+    days = Window.partitionBy("project", "article").orderBy("day")
+    ranks = ranks.select(
+        "project",
+        "day",
+        "article",
+        F.lag("day").over(days).alias("prev_day"),
+        F.lag("rank").over(days).alias("prev_rank"),
+        "rank",
     )
+    moved = ranks.where(F.col("prev_day") == F.date_sub("day", 1)).drop("prev_day")
+    return moved.withColumn("change", (F.col("prev_rank") - F.col("rank")).cast("int"))
 
 
 def _day_number(col: str = "day"):
