@@ -21,6 +21,8 @@ EDIT_JOBS = [
     "edits_report",
     "edits_report_capped",
     "edits_per_category",
+    "monthly_changes",
+    "editor_retention",
 ]
 CATEGORY_JOBS = [
     "normalize_category_links",

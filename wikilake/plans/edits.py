@@ -6,11 +6,11 @@ The history holds copies of revisions; every job first keeps one row per ``rev_i
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wikilake.functions.text import canonical_category
-from wikilake.functions.time import in_utc_days, utc_month
+from wikilake.functions.time import day_start, in_utc_days, utc_month
 from wikilake.operators.dump import dump_titles
 from wikilake.operators.joins import enrich_titles
 from wikilake.operators.revisions import distinct_revisions
@@ -258,3 +258,53 @@ def edits_per_category(spark: SparkSession, tables_dir: str, year: int = 2024) -
     return counts.join(editors, "category", "left").select(
         "category", "pages", F.col("edits").cast("long").alias("edits"), F.coalesce("editors", F.lit(0)).alias("editors")
     )
+
+
+def monthly_changes(spark: SparkSession, tables_dir: str, month: str = "2024-12") -> DataFrame:
+    """What a UTC month changed on every page edited in it.
+
+    Compares the page's last revision of the month with its last one before: whether the page
+    is new, its titles, the change in size (NULL when a size is unknown) and whether the
+    content is back to what it was (``restored``); with the month's edits and named editors.
+    One aggregate per page, summed up in part before the shuffle.
+    """
+    columns = ["page_id", "ts", "title", "user_name", "size_bytes", "sha1"]
+    start = F.lit(day_start(f"{month}-01"))
+    revs = _revisions(spark, tables_dir, *columns).where(F.col("ts") < start + F.expr("INTERVAL 1 MONTH"))
+    inside = F.col("ts") >= start
+    state = F.struct("ts", "rev_id", "title", "size_bytes", "sha1")
+    pages = revs.groupBy("page_id").agg(
+        F.max(F.when(~inside, state)).alias("before"),
+        F.max(F.when(inside, state)).alias("after"),
+        F.count(F.when(inside, 1)).alias("edits"),
+        F.count_distinct(F.when(inside, F.col("user_name"))).alias("editors"),
+    )
+    created = F.col("before").isNull()
+    size_before = F.when(created, 0).otherwise(F.col("before.size_bytes"))
+    return pages.where(F.col("after").isNotNull()).select(
+        "page_id",
+        created.alias("created"),
+        F.col("before.title").alias("title_before"),
+        F.col("after.title").alias("title_after"),
+        "edits",
+        "editors",
+        (F.col("after.size_bytes") - size_before).cast("long").alias("size_change"),
+        F.coalesce(F.col("before.sha1") == F.col("after.sha1"), F.lit(False)).alias("restored"),
+    )
+
+
+def editor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many editors of each monthly cohort edit again in later months.
+
+    An editor's cohort is the UTC month of the first edit with the account; edits without an
+    account don't count. ``share`` is the part of the cohort that is active ``months_later``
+    months on. The history is reduced to one row per editor and month before anything else.
+    """
+    revs = _revisions(spark, tables_dir, "user_id", "ts").where("user_id is not null and ts is not null")
+    months = revs.select("user_id", utc_month("ts").alias("month")).distinct()
+    cohort = F.min("month").over(Window.partitionBy("user_id"))
+    later = F.months_between("month", "cohort").cast("int").alias("months_later")
+    active = months.withColumn("cohort", cohort).groupBy("cohort", later).agg(F.count(F.lit(1)).alias("active"))
+    # All editors of a cohort are active in its first month.
+    size = F.max(F.when(F.col("months_later") == 0, F.col("active"))).over(Window.partitionBy("cohort"))
+    return active.withColumn("cohort_size", size).withColumn("share", F.col("active") / F.col("cohort_size"))
