@@ -19,7 +19,7 @@ from wikilake.operators.dump import dump_titles, newest_row_value, page_index, p
 from wikilake.operators.graph import pagerank, resolve_chains
 from wikilake.operators.views import valid_views
 from wikilake.session import fresh_dir, store
-from wikilake.sources.dump import PAGE_SCHEMA, write_titles
+from wikilake.sources.dump import PAGE_SCHEMA, read_dump, write_titles
 from wikilake.sources.tables import read_table, table_path
 
 from wikilake.plans.views import DECEMBER_2024, DEFAULT_REPORT_PROJECT, DEFAULT_TOP_PROJECT
@@ -33,15 +33,23 @@ def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "dump_pages")
 
 
-def extract_titles(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def extract_titles(
+    spark: SparkSession, tables_dir: str | None, output_dir: str | None = None, dump_files: str | None = None
+) -> DataFrame:
     """Read dump pages with the fixed page schema, write the page index and a plain title
     file (one title per line, NULL titles skipped), and return the page index.
 
+    The pages come from the XML dump files that the path or pattern ``dump_files`` names, such
+    as ``chunks/*.xml.bz2``, or else from the parsed pages in ``tables_dir``.
+
     Both outputs are written with Spark's overwrite mode: files become visible only when
     the write job commits, so a rerun after a stop leaves one complete copy of each.
     """
     out = output_dir or fresh_dir(spark, "extract_titles")
-    pages = spark.read.schema(PAGE_SCHEMA).parquet(table_path(tables_dir, "dump_pages"))
+    if dump_files:
+        pages = read_dump(spark, dump_files)
+    else:
+        pages = spark.read.schema(PAGE_SCHEMA).parquet(table_path(tables_dir, "dump_pages"))
     index = page_index(pages)
     index.write.mode("overwrite").parquet(f"{out}/page_index")
     written = spark.read.parquet(f"{out}/page_index")

@@ -21,6 +21,7 @@ from wikilake.operators.classify import (
 from wikilake.operators.dump import drop_empty_titles, dump_titles
 from wikilake.operators.views import valid_views
 from wikilake.session import cut_lineage, fresh_dir
+from wikilake.sources.dump import read_titles
 from wikilake.sources.tables import read_table
 
 from wikilake.plans.views import DECEMBER_2024, DEFAULT_TOP_PROJECT
@@ -121,14 +122,25 @@ def _model_labels(titles: DataFrame, factory) -> DataFrame:
 
 
 def categorize_titles(
-    spark: SparkSession, tables_dir: str, scorer_factory=None, output_dir: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    scorer_factory=None,
+    output_dir: str | None = None,
+    title_file: str | None = None,
 ) -> DataFrame:
     """Label every non-empty title line by zero-shot inference and write the
     ``title||category`` CSV. Each distinct title is scored once; titles whose scoring
-    fails are ``uncategorized``."""
+    fails are ``uncategorized``.
+
+    The lines come from the text file or folder ``title_file``, one title per line, or else
+    from the ``title_lines`` table.
+    """
     out = output_dir or fresh_dir(spark, "categorize_titles")
     factory = scorer_factory or model_scorer_factory(spark, tables_dir)
-    lines = title_file_lines(read_table(spark, tables_dir, "title_lines"))
+    if title_file:
+        lines = drop_empty_titles(read_titles(spark, title_file))
+    else:
+        lines = title_file_lines(read_table(spark, tables_dir, "title_lines"))
     # Scores are checkpointed once, so writing and returning the result never rescore.
     labels = cut_lineage(_model_labels(lines, factory).select("title", "category", "best", "score"))
     result = lines.join(labels, "title", "left").select(
