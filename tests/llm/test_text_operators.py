@@ -197,6 +197,20 @@ def test_shared_passages_exact_and_fuzzy(spark):
     assert all(kept[i] == t for i, t in enumerate(texts) if i not in (1, 2))
 
 
+def test_runs_of_one_word_are_shared_passages(spark):
+    run = lambda n: " ".join(["same"] * n)
+    texts = [
+        f"{sentences(1, 40)} {run(60)} {sentences(2, 40)}",
+        f"{run(50)} {sentences(3, 30)}",
+        f"{sentences(4, 30)} {run(333)} {sentences(5, 30)}",
+        f"{sentences(6, 30)} {run(49)}",
+    ]
+    covered = {}
+    for r in passages.shared_passages(table(spark, texts)).collect():
+        covered.setdefault(r["doc_id"], set()).update(range(r["start"], r["end"]))
+    assert covered == {1: set(range(50)), 2: set(range(30, 363))}
+
+
 def test_chain_is_the_best_one():
     draw = np.random.default_rng(3)
     for _ in range(30):
