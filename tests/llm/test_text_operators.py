@@ -358,3 +358,30 @@ def test_products_against_all_pairs(spark, monkeypatch, scale):
     assert [tuple(r) for r in found] == expected
     assert search.top_products(rows.limit(0), rows).count() == 0
     assert [r["rank"] for r in search.top_products(rows.where("vec_id = 1"), rows.where("vec_id < 3")).collect()] == [1, 2]
+
+
+def test_products_of_several_files_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(search, "BUCKET_ROWS", 64)
+    draw = np.random.default_rng(2)
+    # The longest vectors are all alike, so their file is the smallest and is read last.
+    vectors = np.concatenate((draw.integers(-99, 100, (700, 6)), np.full((100, 6), 500)))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, vector array<long>")
+    options = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.files.openCostInBytes": "0",
+        "spark.sql.files.minPartitionNum": "1",
+    }
+    before = {name: spark.conf.get(name, None) for name in options}
+    try:
+        for name, value in options.items():
+            spark.conf.set(name, value)
+        found = search.top_products(rows.where("vec_id < 40"), rows).orderBy("query_id", "rank").collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    expected = []
+    for i in range(40):
+        scores = vectors @ vectors[i]
+        order = [j for j in np.lexsort((np.arange(800), -scores)) if j != i][:5]
+        expected += [(i, n + 1, int(j), int(scores[j])) for n, j in enumerate(order)]
+    assert [tuple(r) for r in found] == expected

@@ -125,6 +125,8 @@ def _search(queries: pa.Table, rows: DataFrame, k: int) -> DataFrame:
         ids, vectors = shared.value
         best = None
         for batch in batches:
+            # A task reads several stored files, so lengths can rise again within a batch.
+            batch = batch.sort_by([("length", "descending")])
             for at in range(0, len(batch), BUCKET_ROWS):
                 bucket = batch.slice(at, BUCKET_ROWS)
                 rows = _matrix(bucket["v"])
