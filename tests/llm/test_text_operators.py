@@ -143,7 +143,9 @@ def test_benchmark_text_against_all_windows(spark, monkeypatch, shortest, block_
     items = {str(i): few(n) for i, n in enumerate((shortest, 14, 25, shortest + 3))} | {"9": "", "10": "..."}
     texts = [few(n) for n in (0, 1, 9, 60, 200)] + [items["1"].upper() + "! " + items["2"], None]
     benchmark = spark.createDataFrame([*items.items(), ("11", None)], "item_id string, text string")
-    for row in decontaminate.find_benchmark_text(table(spark, texts), benchmark).collect():
+    docs = table(spark, texts)
+    apart, together = (decontaminate.find_benchmark_text(d, benchmark).collect() for d in (docs, docs.coalesce(1)))
+    for row in apart + together:
         hits = row["hits"]
         positions = [i for s in hits["spans"] for i in range(s["start"], s["end"])]
         assert (hits["words"], positions, hits["items"]) == overlap(row["text"], items)

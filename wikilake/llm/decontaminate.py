@@ -157,9 +157,10 @@ class ItemIndex:
             candidates = np.flatnonzero(shared)
             keys = self._groups(ids)[candidates]
             shared[candidates] = np.isin(keys, self.groups)
-            edges = np.diff(np.concatenate(([0], shared.view(np.int8), [0])))
-            starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1) + self.group - 1
-            # Neighbouring stretches of two texts touch in no group, as groups end with a text.
+            # A stretch ends with its text, also where groups of one word leave no gap to the next.
+            joined = shared[1:] & shared[:-1] & (doc[1:count] == doc[: count - 1])
+            starts = np.flatnonzero(shared & ~np.concatenate(([False], joined)))
+            ends = np.flatnonzero(shared & ~np.concatenate((joined, [False]))) + self.group
             for start, end in zip(starts, ends):
                 if end - start >= self.shortest:
                     n = doc[start]
