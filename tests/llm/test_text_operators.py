@@ -213,6 +213,14 @@ def test_runs_of_one_word_are_shared_passages(spark):
     assert covered == {1: set(range(50)), 2: set(range(30, 363))}
 
 
+def test_passage_whose_phrases_are_in_earlier_documents(spark):
+    shared = sentences(0, 60).split()
+    phrases = [" ".join(shared[i : i + 5]) for i in range(56)]
+    texts = [*phrases, f"{sentences(1, 40)} {' '.join(shared)}", f"{' '.join(shared)} {sentences(2, 40)}"]
+    found = passages.shared_passages(table(spark, texts)).collect()
+    assert [tuple(r) for r in found] == [(len(phrases) + 1, 0, 60, len(phrases), 40, 100, 60)]
+
+
 def test_chain_is_the_best_one():
     draw = np.random.default_rng(3)
     for _ in range(30):
