@@ -221,6 +221,23 @@ def test_passage_whose_phrases_are_in_earlier_documents(spark):
     assert [tuple(r) for r in found] == [(len(phrases) + 1, 0, 60, len(phrases), 40, 100, 60)]
 
 
+@pytest.mark.parametrize("period", [2, 3, 8, 12, 17, 25])
+def test_repeated_lines_are_shared_passages(spark, period):
+    line = sentences(7, period).split()
+    run = lambda start, n: " ".join(line[(start + i) % period] for i in range(n))
+    texts = [
+        f"{sentences(1, 40)} {run(0, 80)} {sentences(2, 40)}",
+        f"{sentences(3, 30)} {run(0, 80)} {sentences(4, 30)}",
+        f"{run(1, 300)} {sentences(5, 30)}",
+    ]
+    covered = {}
+    for r in passages.shared_passages(table(spark, texts)).collect():
+        covered.setdefault(r["doc_id"], set()).update(range(r["start"], r["end"]))
+    assert covered[1] == set(range(30, 110))
+    # The third run begins within a line, which may begin the passage up to a line late.
+    assert set(range(period - 1, 300)) <= covered[2] <= set(range(300))
+
+
 def test_chain_is_the_best_one():
     draw = np.random.default_rng(3)
     for _ in range(30):
