@@ -77,6 +77,12 @@ def test_page_text_keeps_the_article_only(spark):
     assert model.main_text(around) == "Head & line First bold Second line"
 
 
+@pytest.mark.parametrize("icon", ["<svg class='i' />", "<svg/>", "<svg-icon></svg-icon>", "<svg><path d='M0'/></svg>"])
+def test_icons_do_not_cut_the_page(icon):
+    model = pages.fit_content_model([(PAGE, pages.states_from_markup(PAGE))] * 30)
+    assert model.main_text(PAGE.replace("<p>First", f"{icon}<p>First")) == "Head & line First bold Second line"
+
+
 def test_page_messages_give_exact_marginals():
     model = pages.ContentModel({"good": 1.0, "bad": -2.0, "never": -9.0}, {False: (0.1, 0.8), True: (0.3, 0.9)})
     nodes = [pages.Node(-1, "", ()), pages.Node(0, "div", ("good",)), pages.Node(1, "text", ("bad",), "t"), pages.Node(0, "p", ("good",))]
