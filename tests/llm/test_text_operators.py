@@ -83,6 +83,13 @@ def test_icons_do_not_cut_the_page(icon):
     assert model.main_text(PAGE.replace("<p>First", f"{icon}<p>First")) == "Head & line First bold Second line"
 
 
+@pytest.mark.parametrize("start", ["<article class='post category-social'>", "<main class='no-sidebar'>"])
+def test_one_class_does_not_exclude_an_article(start):
+    model = pages.fit_content_model([(PAGE, pages.states_from_markup(PAGE))] * 30)
+    page = PAGE.replace("<body>", "<body class='has-sidebar'>").replace("<article>", start)
+    assert model.main_text(page.replace("</article>", f"</{start[1:].split()[0]}>")) == "Head & line First bold Second line"
+
+
 def test_page_messages_give_exact_marginals():
     model = pages.ContentModel({"good": 1.0, "bad": -2.0, "never": -9.0}, {False: (0.1, 0.8), True: (0.3, 0.9)})
     nodes = [pages.Node(-1, "", ()), pages.Node(0, "div", ("good",)), pages.Node(1, "text", ("bad",), "t"), pages.Node(0, "p", ("good",))]

@@ -33,6 +33,8 @@ _TOKENS = re.compile(
     re.I | re.S,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*+=\s*+(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+#: Classes that tell what an element holds or lacks, not what it is.
+_HOLDS = re.compile(r"(?:no|has|with|without)[_-]")
 _SPACE = re.compile(r"\s+")
 
 #: Elements that run within a line of text and do not end its block.
@@ -62,7 +64,7 @@ PRIOR = {
 }
 
 #: Log odds of a single name from which on its element is taken for certain not to be content,
-#: however much text like an article's it holds. What it holds is content only within an element
+#: however much text like an article's it holds, unless another name speaks for it. What it holds is content only within an element
 #: whose own name says so, like an article in a form around the whole page.
 CERTAIN = -5.0
 
@@ -145,8 +147,18 @@ def parse(html: str) -> list[Node]:
 def _element_features(name: str, rest: str) -> tuple[str, ...]:
     if not rest or "=" not in rest:
         return (f"<{name}>",)
-    marks = " ".join("".join(m) for m in _NAMES.findall(rest)).lower()
-    return (f"<{name}>", *re.split(r"[\s_-]+", marks)) if marks else (f"<{name}>",)
+    if name in ("html", "body"):  # their classes describe the layout of the whole page
+        return (f"<{name}>",)
+    features = [f"<{name}>"]
+    for mark in " ".join("".join(m) for m in _NAMES.findall(rest)).lower().split():
+        if _HOLDS.match(mark):
+            features.append(mark)
+            continue
+        parts = re.split(r"[_-]+", mark)
+        if any(PRIOR.get(p, 0) < 0 for p in parts):  # the comments of a post are no post
+            parts = [p for p in parts if PRIOR.get(p, 0) <= 0]
+        features += parts
+    return tuple(features)
 
 
 def _text_features(text: str, linked: int, parent: Node) -> tuple[str, ...]:
@@ -168,7 +180,7 @@ class ContentModel:
         own = [0.0] * count
         for i, node in enumerate(nodes):
             evidence = [weights.get(f, 0.0) for f in node.features]
-            if not evidence or min(evidence) > CERTAIN:
+            if not evidence or min(evidence) > CERTAIN or max(evidence) > WEAK:
                 own[i] = math.exp(max(-30.0, min(30.0, sum(evidence))))
         # up[i]: odds of content from the node and all below it; message: what it tells its parent.
         up, message = own, [1.0] * count
@@ -183,8 +195,10 @@ class ContentModel:
         odds[0] = up[0] * 0.01  # a page as such is not content
         for i in range(1, count):
             no, yes = self.child[nodes[i].text is not None]
-            if not odds[nodes[i].parent] and max((weights.get(f, 0.0) for f in nodes[i].features), default=0.0) <= WEAK:
-                continue
+            if not odds[nodes[i].parent]:
+                evidence = [weights.get(f, 0.0) for f in nodes[i].features] or [0.0]
+                if max(evidence) <= WEAK or min(evidence) <= CERTAIN and sum(evidence) <= WEAK:
+                    continue
             above = odds[nodes[i].parent] / message[i]
             odds[i] = min(1e30, up[i] * (above * yes + no) / (above * (1 - yes) + 1 - no))
         return [o / (1 + o) for o in odds]
