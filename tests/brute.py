@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import hashlib
 import math
 import re
@@ -131,6 +132,27 @@ def whole(text):
     return int(t) if re.fullmatch(r"[+-]?[0-9]+", t) else None
 
 
+def valid_views(tables_dir: str) -> list[dict]:
+    """Each delivery's latest row, without those that cannot count."""
+    latest = {}
+    for r in load(tables_dir, "pageviews"):
+        if r["article"] is None or r["views"] is None or r["views"] < 0:
+            continue
+        key = tuple(r[c] for c in ("collector", "hour", "project", "article", "access", "agent"))
+        if key not in latest or (r["loaded_at"], r["views"]) > (latest[key]["loaded_at"], latest[key]["views"]):
+            latest[key] = r
+    return list(latest.values())
+
+
+def title_views(tables_dir: str, project: str, first_day: str = "", last_day: str = "9999") -> collections.Counter:
+    """Views per title in one project and day range."""
+    out = collections.Counter()
+    for r in valid_views(tables_dir):
+        if r["project"] == project and first_day <= str(r["hour"])[:10] <= last_day:
+            out[r["article"].replace("_", " ")] += int(r["views"])
+    return out
+
+
 def pagerank(nodes, edges, d=0.85, iters=500):
     nodes = sorted(nodes)
     n = len(nodes)

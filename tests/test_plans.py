@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from wikilake.plans import categories, dump, edits, fragments, ingest, reports, responses, sketches, topics, views
+from wikilake.plans import categories, dump, edits, facts, fragments, ingest, links, reports, responses, sketches, topics, views
 
 # Jobs whose plans contain an Arrow-batched Python step, and why.
 PYTHON_STEPS = {
@@ -15,7 +15,7 @@ PYTHON_STEPS = {
     "categorize_dump_titles": "pluggable scorer",
     "fetch_api_responses": "web client",
 }
-MODULES = [views, edits, categories, dump, fragments, responses, topics, sketches, ingest, reports]
+MODULES = [views, edits, categories, dump, links, facts, fragments, responses, topics, sketches, ingest, reports]
 SIDE_EFFECTS = {"fetch_api_responses", "api_report_preview", "api_trending_report"}
 # Scores are checkpointed before the result is built, so its final plan reads them back.
 SCORED_BEFORE = {"categorize_titles"}

@@ -6,6 +6,7 @@ from __future__ import annotations
 import bz2
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import _norm
@@ -79,3 +80,19 @@ def test_from_dump_files_to_labels(spark, sf001, tmp_path):
     assert sorted(r["title"] for r in labels.collect()) == ["Caf\u00e9", "Chess & music", "Football"]
     read_back = spark.read.csv(str(tmp_path / "labels"), header=True, sep="||")
     assert rows(read_back) == rows(labels.select("title", "category"))
+
+
+def test_odd_pages_of_a_dump_file(spark, tmp_path):
+    # Made up for the test: attributes, an emoji before the first page, a bad number and titles with spaces.
+    text = """<mediawiki><sitename>\U0001f600</sitename><page lang="en"><title> a </title><id>x1</id>
+      <revision><id>5</id><timestamp>first</timestamp></revision><revision><id>soon</id></revision></page>
+      <page><title>&lt;page&gt; </title><id> 7 </id><revision><timestamp>t</timestamp></revision></page></mediawiki>"""
+    (tmp_path / "odd.xml").write_text(text, encoding="utf-8")
+    for split in (True, False):
+        pages = read_dump(spark, str(tmp_path), fields=("title", "id", "revision.timestamp"), split=split)
+        assert pages.schema.simpleString() == "struct<id:bigint,title:string,revision:struct<timestamp:string>>"
+        assert rows(pages) == [(7, "<page> ", ("t",)), (None, " a ", (None,))]
+        both = read_dump(spark, str(tmp_path), history=True, split=split).select("title", "revision.id", "revision.timestamp")
+        assert rows(both) == [(" a ", (5, None), ("first", None)), ("<page> ", (None,), ("t",))]
+    with pytest.raises(ValueError, match="no such fields"):
+        read_dump(spark, str(tmp_path), fields=("name",))

@@ -36,7 +36,7 @@ def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_titles(
     spark: SparkSession, tables_dir: str | None, output_dir: str | None = None, dump_files: str | None = None
 ) -> DataFrame:
-    """Read dump pages with the fixed page schema, write the page index and a plain title
+    """Read dump pages, write the page index and a plain title
     file (one title per line, NULL titles skipped), and return the page index.
 
     The pages come from the XML dump files that the path or pattern ``dump_files`` names, such
@@ -47,7 +47,7 @@ def extract_titles(
     """
     out = output_dir or fresh_dir(spark, "extract_titles")
     if dump_files:
-        pages = read_dump(spark, dump_files)
+        pages = read_dump(spark, dump_files, fields=("id", "title", "revision.timestamp"))
     else:
         pages = spark.read.schema(PAGE_SCHEMA).parquet(table_path(tables_dir, "dump_pages"))
     index = page_index(pages)
@@ -69,7 +69,8 @@ def namespace_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spaces.groupBy("namespace", "redirect").agg(F.count(F.lit(1)).alias("pages"))
 
 
-def _redirect_edges(pages: DataFrame) -> DataFrame:
+def redirect_edges(pages: DataFrame) -> DataFrame:
+    """The ``target`` of every ``title`` whose newest row is a redirect."""
     targets = newest_row_value(pages.where(F.col("title") != ""), "title", redirect_target("revision.text"))
     return targets.select("title", F.col("value").alias("target")).where(F.col("target").isNotNull())
 
@@ -77,7 +78,7 @@ def _redirect_edges(pages: DataFrame) -> DataFrame:
 def redirect_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every redirect page with the title it points to and whether that title exists."""
     pages = _pages(spark, tables_dir)
-    edges = _redirect_edges(pages)
+    edges = redirect_edges(pages)
     known = pages.where(F.col("title").isNotNull()).select(F.col("title").alias("target")).distinct()
     known = known.withColumn("target_exists", F.lit(True))
     return edges.join(known, "target", "left").select(
@@ -88,7 +89,7 @@ def redirect_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resolve_redirect_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every redirect, the first non-redirect title reached by following redirects and
     the hops taken; NULL for both when the walk runs into a loop."""
-    return resolve_chains(_redirect_edges(_pages(spark, tables_dir)))
+    return resolve_chains(redirect_edges(_pages(spark, tables_dir)))
 
 
 def redirect_views_rollup(
@@ -101,7 +102,7 @@ def redirect_views_rollup(
     """Views of redirect titles credited to the page their chain ends at, beside each
     page's own views, for one project and day range. Views of looping redirects count for
     no page."""
-    chains = resolve_chains(_redirect_edges(_pages(spark, tables_dir)))
+    chains = resolve_chains(redirect_edges(_pages(spark, tables_dir)))
     valid = valid_views(read_table(spark, tables_dir, "pageviews"), project=project, first_day=first_day, last_day=last_day)
     per_title = valid.groupBy(article_title("article").alias("title")).agg(F.sum("views").alias("views"))
     direct = per_title.join(chains.select("title"), "title", "left_anti").select(

@@ -1,4 +1,5 @@
-"""The side-by-side preview of views, categories and edits for the first dump titles."""
+"""Reports side by side: views, categories and edits of the first dump titles, and the reports
+from tables against the answers of the web service."""
 
 from __future__ import annotations
 
@@ -11,8 +12,10 @@ from wikilake.operators.revisions import distinct_revisions
 from wikilake.operators.views import valid_views
 from wikilake.sources.tables import read_table
 
-from wikilake.plans.categories import _sorted_report
-from wikilake.plans.views import DECEMBER_2024, DEFAULT_REPORT_PROJECT
+from wikilake.plans.categories import _sorted_report, categories_report
+from wikilake.plans.edits import edits_report_capped
+from wikilake.plans.responses import categories_from_responses, edits_from_responses, pageviews_from_responses
+from wikilake.plans.views import DECEMBER_2024, DEFAULT_REPORT_PROJECT, pageviews_report
 
 
 def report_preview(
@@ -51,3 +54,32 @@ def report_preview(
         .join(edits, "title", "left")
         .select("title", "views", "categories_text", F.coalesce("n", F.lit(0)).cast("long").alias("edits"))
     )
+
+
+def reports_against_service(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views, edits and categories per title as the tables (``own``) and the archived answers (``service``) have them.
+
+    Titles without a readable answer of a kind have no row for it. Categories ``agrees`` by name, though only their
+    numbers are shown; titles without counted views have 0.
+    """
+    views = pageviews_report(spark, tables_dir).select("title", F.coalesce("views", F.lit(0)).alias("own"))
+    edits = edits_report_capped(spark, tables_dir).select("title", F.col("edits").alias("own"))
+    served_views = pageviews_from_responses(spark, tables_dir).select("title", F.col("views").alias("service"))
+    served_edits = edits_from_responses(spark, tables_dir).select("title", F.col("edits").alias("service"))
+    categories = categories_report(spark, tables_dir).select("title", F.col("categories").alias("here"))
+    served = F.array_sort(F.array_distinct("categories"))
+    served_categories = categories_from_responses(spark, tables_dir).select("title", served.alias("there"))
+
+    counts = [
+        own.join(service.where(F.col("service").isNotNull()), "title").select("title", F.lit(kind).alias("kind"), "own", "service")
+        for kind, own, service in (("pageviews", views, served_views), ("revisions", edits, served_edits))
+    ]
+    same = F.col("own") == F.col("service")
+    counted = counts[0].unionByName(counts[1]).select("title", "kind", F.col("own").cast("long"), F.col("service").cast("long"), same.alias("agrees"))
+    sets = categories.join(served_categories.where(F.col("there").isNotNull()), "title")
+    size = lambda names: F.size(names).cast("long")
+    named = sets.select(
+        "title", F.lit("categories").alias("kind"), size("here").alias("own"), size("there").alias("service"),
+        F.col("here").eqNullSafe(F.col("there")).alias("agrees"),
+    )
+    return counted.unionByName(named)

@@ -17,6 +17,7 @@ TABLES = (
     "pageviews",
     "revisions",
     "category_links",
+    "category_parents",
     "api_responses",
     "title_lines",
     "wiki_projects",
