@@ -251,6 +251,38 @@ def test_repeated_lines_are_shared_passages(spark, period):
     assert set(range(period - 1, 300)) <= covered[2] <= set(range(300))
 
 
+def test_exact_repeats_of_all_pairs(spark):
+    """Small documents made of pieces of a few texts, of runs of one word and of repeated lines.
+
+    Words may be missed where an earlier document holds most of the passage, but not all: 2 % here, where all
+    documents overlap in part.
+    """
+    draw = random.Random(11)
+    stock = [sentences(i, 160).split() for i in range(6)]
+    line = stock[0][:7]
+
+    def piece() -> list[str]:
+        kind, size = draw.random(), draw.randint(5, 90)
+        if kind < 0.2:
+            return [draw.choice(["of", "to"])] * size
+        if kind < 0.3:
+            return (line * 20)[draw.randrange(7) :][:size]
+        start = draw.randrange(100)
+        return draw.choice(stock)[start : start + size]
+
+    texts = [[word for _ in range(draw.randint(1, 4)) for word in piece()] for _ in range(150)]
+    first: dict[tuple, int] = {}
+    expected = set()
+    for i, words in enumerate(texts):
+        for at in range(len(words) - 49):
+            if first.setdefault(tuple(words[at : at + 50]), i) != i:
+                expected |= {(i, n) for n in range(at, at + 50)}
+    rows = passages.shared_passages(table(spark, [" ".join(words) for words in texts])).collect()
+    assert len(rows) == len(set(rows))
+    found = {(r["doc_id"], n) for r in rows for n in range(r["start"], r["end"])}
+    assert len(expected) > 10_000 and len(expected - found) <= len(expected) // 40
+
+
 def test_chain_is_the_best_one():
     draw = np.random.default_rng(3)
     for _ in range(30):

@@ -209,7 +209,8 @@ def _scan_block(spark: SparkSession, items: list[tuple[str, str]], window: int):
                     out.append({"words": size, "spans": spans, "longest": longest, "items": sorted(names - {""})})
             yield pa.array(out, type=_ARROW_HITS)
 
-    return F.arrow_udf(scan, _HITS)
+    # Else Spark scans again wherever a part of the result is used.
+    return F.arrow_udf(scan, _HITS).asNondeterministic()
 
 
 _ARROW_HITS = pa.struct(

@@ -38,7 +38,9 @@ def cut_words(text: Column, spans: Column) -> Column:
             yield pa.array(out, pa.string())
 
     touched = F.size(spans) > 0
-    return F.when(touched, F.arrow_udf(cut, "string")(F.when(touched, text), spans)).otherwise(text)
+    # Else Spark cuts again wherever the result is used, as in a filter.
+    once = F.arrow_udf(cut, "string").asNondeterministic()
+    return F.when(touched, once(F.when(touched, text), spans)).otherwise(text)
 
 
 def _without(text: bytes, words: Words, doc: int, spans: list[dict[str, int]]) -> str:
