@@ -81,6 +81,9 @@ def near_fingerprints(fingerprints: DataFrame, column: str = "fingerprint") -> D
     of the group, which is the fingerprint itself if it has no neighbour. NULLs are ignored.
     """
     own = store(fingerprints.select(F.col(column).alias("f")).where("f is not null").distinct())
+    # Fingerprints are a small table and their variants a large one, so many tasks share the making of these.
+    tasks = int(own.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    own = own.repartition(tasks, "f")
 
     balls = own.select("f", F.explode(_variants(F.col("f"), range(64))).alias("variant"))
     met = balls.groupBy("variant").agg(F.collect_list("f").alias("near")).where(F.size("near") > 1)
@@ -94,7 +97,7 @@ def near_fingerprints(fingerprints: DataFrame, column: str = "fingerprint") -> D
     half_variants = F.concat(
         _variants(low, range(32)), F.transform(_variants(high, range(32)), lambda x: -x - 1)
     )
-    sent = grouped.select("f", "g", odd.alias("odd"), F.explode(F.when(odd, half_variants).otherwise(halves)).alias("h"))
+    sent = grouped.repartition(tasks, "f").select("f", "g", odd.alias("odd"), F.explode(F.when(odd, half_variants).otherwise(halves)).alias("h"))
     mixed = sent.groupBy("h").agg(F.min("g").alias("g0"), F.max("g").alias("g1"), F.bool_or("odd"), F.bool_and("odd"))
     mixed = store(mixed.where("g0 != g1 and `bool_or(odd)` and not `bool_and(odd)`").select("h"))
     sent = store(sent.join(mixed, "h", "left_semi"))

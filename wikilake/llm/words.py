@@ -11,11 +11,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 #: Texts are handled in slices of about this many bytes, which bounds a task's memory. A
 #: longer text is a slice of its own.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 #: Bytes after which a word's hash is taken from its whole byte string at once.
 _LONG_WORD = 24
@@ -100,16 +101,17 @@ def ngrams(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Yield ``(first row, end row, bytes, offsets)`` for slices of a text column; NULL is an empty text."""
-    column = column.cast(pa.large_string()).fill_null("")
-    if not len(column):
-        return
-    _, raw_offsets, raw = column.buffers()
-    offsets = np.frombuffer(raw_offsets, dtype=np.int64)[column.offset : column.offset + len(column) + 1]
-    data = np.frombuffer(raw, dtype=np.uint8) if raw is not None and raw.size else np.empty(0, np.uint8)
+    ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     row = 0
     while row < len(column):
-        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + limit, side="right")) - 1)
-        yield row, end, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
+        before = ends[row - 1] if row else 0
+        end = max(row + 1, int(np.searchsorted(ends, before + limit, side="right")))
+        # Only the slice is copied, not the whole column.
+        part = column.slice(row, end - row).cast(pa.large_string()).fill_null("")
+        _, raw_offsets, raw = part.buffers()
+        offsets = np.frombuffer(raw_offsets, dtype=np.int64)[part.offset : part.offset + len(part) + 1]
+        data = np.frombuffer(raw, dtype=np.uint8) if raw is not None and raw.size else np.empty(0, np.uint8)
+        yield row, end, data[offsets[0] : offsets[-1]], offsets - offsets[0]
         row = end
 
 
