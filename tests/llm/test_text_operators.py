@@ -47,6 +47,18 @@ def test_language_on_held_out_text(spark):
     assert all(r["lang_pred"] == r["lang"] and r["accepted"] and 0 < r["score"] <= 1 for r in found)
 
 
+def test_text_of_an_unknown_language_is_rejected(spark):
+    """Made-up languages with words and letters of their own; one is left out of the learning."""
+    letters = ["abcdefg", "efghijk", "ijklmno", "cdfgijklm"]
+    words = [sentences(n, 300, letters[n]).split() for n in range(4)]
+    texts = [" ".join(random.Random(i).choices(words[i % 4], k=150)) for i in range(160)]
+    docs = table(spark, texts, lang=[f"l{i % 4}" for i in range(160)])
+    model = language.fit_dictionaries(docs.where("doc_id < 80 and lang != 'l3'"))
+    found = language.identify_language(docs.where("doc_id >= 80"), model).collect()
+    known, unknown = ([r["accepted"] for r in found if (r["lang"] == "l3") == left_out] for left_out in (False, True))
+    assert sum(known) >= 0.98 * len(known) and sum(unknown) <= 0.1 * len(unknown)
+
+
 def test_language_of_odd_rows(spark):
     model = language.fit_dictionaries(table(spark, ["some words here", "andere worte hier"], lang=["en", "de"]))
     found = {r["doc_id"]: r for r in language.identify_language(table(spark, ODD), model).collect()}
@@ -432,6 +444,38 @@ def test_products_against_all_pairs(spark, monkeypatch, scale):
     assert [r["rank"] for r in search.top_products(rows.where("vec_id = 1"), rows.where("vec_id < 3")).collect()] == [1, 2]
 
 
+def test_products_for_an_id_asked_twice(spark):
+    rows = spark.createDataFrame([(1, [3]), (2, [5]), (2, [5]), (4, [1])], "vec_id long, vector array<long>")
+    found = search.top_products(rows.where("vec_id = 2"), rows).orderBy("rank").collect()
+    assert [tuple(r) for r in found] == [(2, 1, 1, 15), (2, 2, 4, 5)]
+
+
+def test_many_short_documents_are_many_shards(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_ROWS", 50)
+    docs = table(spark, [""] * 500 + ["some words"] * 500).withColumn("size", mixing.word_count("text"))
+    mixed = mixing.mix_sources(docs)
+    assert (mixed.count(), mixed.where("taken > 3 * size").count()) == (1000, 0)
+    assert abs(mixed.agg(F.sum("taken")).first()[0] - 1000) <= 16 * 21  # a block for each shard
+
+
+def test_weights_are_the_ratio_of_the_two_models(spark):
+    """Summed over all words and word pairs, counted plainly."""
+    texts = [sentences(i % 7, 1 + i % 30) for i in range(60)]
+    docs = table(spark, texts).withColumn("is_target", F.col("doc_id") % 3 == 0)
+    weights = quality.fit_importance(docs)
+    units = lambda t: [(w,) for w in t.split()] + list(zip(t.split(), t.split()[1:]))
+    counts = [{}, {}]
+    for i, text in enumerate(texts):
+        for unit in units(text):
+            for side in (0, 1) if i % 3 == 0 else (0,):
+                counts[side][unit] = counts[side].get(unit, 0) + 1
+    totals = [sum(c.values()) + quality.BUCKETS for c in counts]
+    ratio = lambda u: np.log((counts[1].get(u, 0) + 1) / totals[1]) - np.log((counts[0][u] + 1) / totals[0])
+    found = docs.select("doc_id", quality.importance(spark, weights, F.col("text")).alias("w")).collect()
+    errors = [abs(r["w"] - sum(map(ratio, units(texts[r["doc_id"]])))) for r in found]
+    assert np.median(errors) < 1e-9 and max(errors) < 2  # two units may share a counter
+
+
 def test_products_of_several_files_in_one_task(spark, monkeypatch):
     monkeypatch.setattr(search, "BUCKET_ROWS", 64)
     draw = np.random.default_rng(2)

@@ -94,12 +94,13 @@ def identify_language(
     docs: DataFrame,
     dictionaries: dict[str, bytes],
     text: str = "text",
-    min_margin: float = 0.001,
+    min_margin: float = 0.03,
 ) -> DataFrame:
     """Add ``lang_pred``, ``score`` (the margin) and ``accepted`` to every row.
 
     Texts that are null, empty or without letters get ``und``, score 0 and are rejected; so
-    are texts whose margin is under ``min_margin``, though they keep the best language.
+    are texts whose margin is under ``min_margin``, though they keep the best language: those in no known
+    language, which no dictionary fits much better than the others, and texts of a few words, too short to tell.
     Columns of these names that ``docs`` already has are replaced.
     """
     sc = docs.sparkSession.sparkContext

@@ -26,6 +26,9 @@ MAX_REPEATS = 3
 #: Words a shard of a source holds, about.
 SHARD_WORDS = 5_000_000
 
+#: Documents a shard of a source holds, at most about.
+SHARD_ROWS = 10_000
+
 
 def word_count(text):
     """Column of the number of words (runs without ASCII white space); 0 for NULL."""
@@ -100,19 +103,21 @@ def mix_sources(
 
     The sources are a short list: one row per source passes through the driver.
     """
-    sizes = docs.groupBy(source).agg(F.sum(size).alias("n")).collect()
-    sizes = sorted(((r[0], int(r["n"] or 0)) for r in sizes), key=lambda x: (x[0] is None, x[0] or ""))
-    if not sizes:
-        sizes = [(None, 0)]
+    found = docs.groupBy(source).agg(F.sum(size).alias("n"), F.count("*").alias("rows")).collect()
+    found = sorted(found, key=lambda r: (r[0] is None, r[0] or ""))
+    sizes = [(r[0], int(r["n"] or 0)) for r in found] or [(None, 0)]
+    # Many short documents need many shards as well.
+    shards = [max(n // SHARD_WORDS, r["rows"] // SHARD_ROWS) + 1 for (_, n), r in zip(sizes, found)] or [1]
     total = sum(n for _, n in sizes)
     targets = capped_targets([n for _, n in sizes], [weights[i % len(weights)] for i in range(len(sizes))], total)
     quotas = apportion(targets, total // block_words, [MAX_REPEATS * n // block_words for _, n in sizes])
     table = docs.sparkSession.createDataFrame(
-        [(s, n, float(t), int(q), n // SHARD_WORDS + 1) for (s, n), t, q in zip(sizes, targets, quotas)],
+        [(s, n, float(t), int(q), k) for (s, n), t, q, k in zip(sizes, targets, quotas, shards)],
         "_source string, source_size long, target double, _quota long, _shards long",
     )
     sharded = docs.drop("source_size", "target").join(F.broadcast(table), F.col(source).eqNullSafe(F.col("_source")))
-    draw = F.xxhash64(F.lit(seed), F.col(order))
+    # Rows without an id are told apart by their size.
+    draw = F.xxhash64(F.lit(seed), F.col(order), F.when(F.col(order).isNull(), F.col(size)))
     sharded = sharded.withColumn("_draw", draw).withColumn("_shard", F.pmod("_draw", "_shards"))
 
     def shard_quotas(rows: pd.DataFrame) -> pd.DataFrame:

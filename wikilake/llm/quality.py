@@ -65,11 +65,10 @@ def fit_importance(docs: DataFrame, is_target: str = "is_target", text: str = "t
     return np.log(target / target.sum()) - np.log(raw / raw.sum())
 
 
-def importance(spark: SparkSession, weights: np.ndarray, text) -> F.Column:
-    """Column of the mean log weight of a text's n-grams; 0 for a text without words.
+def importance(spark: SparkSession, weights: np.ndarray, text, mean: bool = False) -> F.Column:
+    """Column of the log ratio of the two models for a text: the sum, or ``mean``, over its n-grams.
 
-    The mean keeps long and short documents comparable, where the sum would let the length
-    decide.
+    It is 0 for a text without words.
     """
     shared = spark.sparkContext.broadcast(weights)
 
@@ -80,7 +79,7 @@ def importance(spark: SparkSession, weights: np.ndarray, text) -> F.Column:
                 buckets, doc = _features(words)
                 size = end - row
                 total = np.bincount(doc, weights=shared.value[buckets], minlength=size)
-                out[row:end] = total / np.maximum(np.bincount(doc, minlength=size), 1)
+                out[row:end] = total / np.maximum(np.bincount(doc, minlength=size), 1) if mean else total
             yield pa.array(out)
 
     return F.arrow_udf(score, "double")(text)
@@ -106,19 +105,20 @@ def kth_largest(rows: DataFrame, column: str, k: int) -> float:
 
 
 def resample(
-    docs: DataFrame, weights: np.ndarray, share: float = 0.9, strength: float = 20.0, text: str = "text",
+    docs: DataFrame, weights: np.ndarray, share: float = 0.9, strength: float | None = None, text: str = "text",
     doc_id: str = "doc_id", seed: int = 11,
 ) -> DataFrame:
     """Draw a ``share`` of the documents by Gumbel top-k; adds ``log_weight``, ``draw`` and ``selected``.
 
-    ``log_weight`` is the mean log ratio of the n-grams times ``strength``, which sets how far the
-    weights outdo chance. The noise depends on the seed, the id and the text, so reruns agree.
+    ``log_weight`` is the log ratio of the two models for the whole text. With ``strength`` it is the mean over the
+    text's n-grams times that number instead, for corpora in which length must not decide. The noise depends on the seed, the id and the text, so reruns agree.
     Documents that tie with the last one drawn are drawn too.
     """
     noise = F.xxhash64(F.lit(seed), doc_id, text)
     uniform = (F.shiftrightunsigned(noise, 11).cast("double") + 0.5) / float(1 << 53)
+    ratio = importance(docs.sparkSession, weights, F.col(text), mean=strength is not None)
     scored = docs.withColumns(
-        {"log_weight": importance(docs.sparkSession, weights, F.col(text)) * strength, "draw": -F.log(-F.log(uniform))}
+        {"log_weight": ratio * (1.0 if strength is None else strength), "draw": -F.log(-F.log(uniform))}
     )
     scored = store(scored.drop(text).withColumn("draw", F.col("log_weight") + F.col("draw")))
     k = round(scored.count() * share)

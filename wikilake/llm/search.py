@@ -93,7 +93,8 @@ def top_products(
 
     Both tables hold an id and an array of integers whose products fit 64 bits. Returns
     ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller id. A query's
-    own id is no result for it. Rows with a null id or vector take no part.
+    own id is no result for it. Rows with a null id or vector take no part. An id asked for twice is one
+    query, with the smaller vector; rows that share an id are results of their own.
     """
     length = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda s, x: s + x * x.cast("double")))
     rows = rows.select(F.col(vec_id).alias("id"), F.col(vector).cast("array<bigint>").alias("v"), length.alias("length"))
@@ -102,7 +103,7 @@ def top_products(
     rows = rows.repartitionByRange(F.desc("length"), F.xxhash64("id")).sortWithinPartitions(F.desc("length"))
     rows = store(rows)
     asked = queries.select(F.col(vec_id).alias("id"), F.col(vector).cast("array<bigint>").alias("v"))
-    asked = store(asked.where("id is not null and v is not null"))
+    asked = store(asked.where("id is not null and v is not null").groupBy("id").agg(F.min("v").alias("v")))
     blocks = asked.count() // QUERY_ROWS + 1
     found = None
     for block in range(blocks):
@@ -151,7 +152,9 @@ def _search(queries: pa.Table, rows: DataFrame, k: int) -> DataFrame:
                     names=["query_id", "vec_id", "score"],
                 )
 
-    return rows.mapInArrow(scan, "query_id long, vec_id long, score long")
+    found = store(rows.mapInArrow(scan, "query_id long, vec_id long, score long"))
+    shared.destroy()  # so that one block of queries is in memory at a time
+    return found
 
 
 def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ import xxhash
 
 #: Texts are handled in slices of about this many bytes, which bounds a task's memory. A
 #: longer text is a slice of its own.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 #: Bytes after which a word's hash is taken from its whole byte string at once.
 _LONG_WORD = 24
@@ -113,6 +113,8 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[in
         data = np.frombuffer(raw, dtype=np.uint8) if raw is not None and raw.size else np.empty(0, np.uint8)
         yield row, end, data[offsets[0] : offsets[-1]], offsets - offsets[0]
         row = end
+    # Workers live on after their task, so memory that earlier batches took goes back to the system.
+    pa.default_memory_pool().release_unused()
 
 
 def word_slices(
