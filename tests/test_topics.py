@@ -119,18 +119,28 @@ def test_model_path_isolates_failures(spark, sf001, words, tmp_path):
             assert category == score(title, words)[3]
 
 
-def test_categorize_dump_titles_default_scorer(spark, sf001, words):
-    got = rows(P.categorize_dump_titles(spark, sf001))
+def test_categorize_dump_titles_with_a_scorer_of_choice(spark, sf001, words):
+    from wikilake.operators.classify import WordListScorer
+
+    lists = [sorted(words[i]) for i in range(1, 27)]
+    got = rows(P.categorize_dump_titles(spark, sf001, lambda: WordListScorer(lists)))
+    assert got
     for title, label, s, category in got:
         assert category == score(title, words)[3] and label == score(title, words)[1]
 
 
+def test_labelling_needs_a_model(spark, sf001, tmp_path):
+    spark.read.parquet(f"{sf001}/title_lines.parquet").write.parquet(str(tmp_path / "title_lines.parquet"))
+    with pytest.raises(ValueError, match="no model"):
+        P.categorize_titles(spark, str(tmp_path))
+
+
 def test_stored_model_labels_match_the_model(spark, sf001, tmp_path):
     import base64
 
     from wikilake.operators.classify import DEFAULT_LABELS, OnnxNliScorer
 
-    out = P.categorize_titles_with_stored_model(spark, sf001, output_dir=str(tmp_path / "m")).collect()
+    out = P.title_labels_and_scores(spark, sf001, output_dir=str(tmp_path / "m")).collect()
     lines = [r["line"] for r in brute.load(sf001, "title_lines") if r["line"] != ""]
     assert sorted(r["title"] for r in out) == sorted(lines)
     files = {r["file"]: base64.b64decode(r["content"]) for r in brute.load(sf001, "nli_model")}

@@ -1,17 +1,17 @@
 """Topic labels for titles: all scores per dump title, label counts, views per label, the
-``||``-delimited CSV export of title files (word-list scorer or a model), and an
+``||``-delimited CSV export of title files (by word lists or by a model), and an
 incremental label table that only scores titles it has not seen."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from wikilake.functions.text import article_title
 from wikilake.operators.classify import (
     DEFAULT_LABELS,
     OnnxNliScorer,
-    WordListScorer,
     label_word_lists,
     labelled,
     lexicon_logits,
@@ -105,14 +105,24 @@ def categorize_titles_lexicon(
 
 
 def model_scorer_factory(spark: SparkSession, tables_dir: str):
-    """The scorer factory for the model jobs: the ONNX entailment model named by the
-    ``wikilake.classify.model_dir`` setting, else the word-list stand-in."""
+    """The scorer factory for the model jobs: an ONNX entailment model.
+
+    It is the one in the folder that the setting ``wikilake.classify.model_dir`` names, or else the one
+    stored in the ``nli_model`` table, as base64. Without either, or if it does not load, this fails. Every executor
+    gets the files once, by broadcast.
+    """
     model_dir = spark.conf.get(MODEL_DIR_CONF, None)
     if model_dir:
         files = read_model_files(model_dir)
-        return lambda: OnnxNliScorer(files)
-    word_lists = label_word_lists(read_table(spark, tables_dir, "topic_words"))
-    return lambda: WordListScorer(word_lists)
+    else:
+        try:
+            stored = read_table(spark, tables_dir, "nli_model")
+        except AnalysisException as e:
+            raise ValueError(f"no model to label titles with: set {MODEL_DIR_CONF} or add the nli_model table") from e
+        files = {r["file"]: bytes(r["data"]) for r in stored.select("file", F.unbase64("content").alias("data")).collect()}
+    OnnxNliScorer(files)
+    shared = spark.sparkContext.broadcast(files)
+    return lambda: OnnxNliScorer(shared.value)
 
 
 def _model_labels(titles: DataFrame, factory) -> DataFrame:
@@ -150,19 +160,14 @@ def categorize_titles(
     return result
 
 
-def categorize_titles_with_stored_model(
+def title_labels_and_scores(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Label every non-empty title line with the entailment model stored in ``nli_model``.
+    """Title, label and score of every non-empty title line by the entailment model, repeats kept.
 
-    The table holds the model's files in base64. A model that does not load fails the job;
-    a title that cannot be scored is ``uncategorized`` in the ``title||category`` CSV and has no
-    score. Returns title, label and score, repeats kept.
+    A title that cannot be scored is ``uncategorized`` in the ``title||category`` CSV and has no score.
     """
-    rows = read_table(spark, tables_dir, "nli_model").select("file", F.unbase64("content").alias("data")).collect()
-    files = {r["file"]: bytes(r["data"]) for r in rows}
-    OnnxNliScorer(files)
-    result = categorize_titles(spark, tables_dir, lambda: OnnxNliScorer(files), output_dir)
+    result = categorize_titles(spark, tables_dir, output_dir=output_dir)
     return result.select("title", F.col("best").alias("label"), "score")
 
 
