@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -120,13 +120,14 @@ def mix_sources(
     draw = F.xxhash64(F.lit(seed), F.col(order), F.when(F.col(order).isNull(), F.col(size)))
     sharded = sharded.withColumn("_draw", draw).withColumn("_shard", F.pmod("_draw", "_shards"))
 
-    def shard_quotas(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("_shard")
-        limits = MAX_REPEATS * rows["_words"] // block_words
-        return rows.assign(_blocks=apportion(rows["_words"], rows["_quota"].iloc[0], limits)).drop(columns="_quota")
+    def shard_quotas(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("_shard")
+        words = np.asarray(rows["_words"])
+        blocks = apportion(words, rows["_quota"][0].as_py(), MAX_REPEATS * words // block_words)
+        return rows.drop_columns("_quota").append_column("_blocks", pa.array(blocks, pa.int64()))
 
     shards = sharded.groupBy("_source", "_shard", "_quota").agg(F.sum(size).alias("_words"))
-    shards = shards.groupBy("_source").applyInPandas(
+    shards = shards.groupBy("_source").applyInArrow(
         shard_quotas, "_source string, _shard long, _words long, _blocks long"
     )
     shards = shards.select(F.col("_source").alias("_s"), F.col("_shard").alias("_k"), "_words", "_blocks")
