@@ -184,6 +184,23 @@ def test_benchmark_text_is_cut_and_clean_text_stays(spark):
     assert found == {0: clean, 1: f"Before, {clean} -- . After!"} | {i + 3: t for i, t in enumerate(ODD)}
 
 
+def test_every_stretch_of_benchmark_text_is_cut_and_no_column_lost(spark):
+    item = sentences(1, 12)
+    texts = [f"é {sentences(2, 40)} ({item}) ü, {sentences(3, 40)} {item}", f"{item}! {sentences(4, 40)}"]
+    docs = table(spark, texts).withColumn("hits", F.lit("own"))
+    found = decontaminate.decontaminate(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == {i: t.replace(item, "") for i, t in enumerate(texts)}
+    assert {r["hits"] for r in found} == {"own"}
+
+
+def test_a_mix_keeps_columns_with_names_of_its_own(spark):
+    docs = table(spark, [sentences(i, 50) for i in range(20)])
+    docs = docs.withColumns({name: F.lit(name) for name in ("target", "source_size", "parts")})
+    mixed = mixing.take_mix(docs)
+    assert set(docs.columns) <= set(mixed.columns) and mixed.count() > 0
+    assert {tuple(r) for r in mixed.select("target", "source_size", "parts").collect()} == {("target", "source_size", "parts")}
+
+
 # toxicity
 
 
@@ -201,6 +218,38 @@ def test_severity_of_held_out_text(spark):
     assert toxicity.fit_severity(docs.limit(0)).exceeds(np.zeros(1)).sum() < 1e-9
 
 
+def test_grades_have_the_highest_likelihood():
+    """No small change of weights or thresholds makes the labels, weighted by grade, likelier."""
+    draw = np.random.default_rng(5)
+    grades = np.repeat([0, 1, 2], [90, 60, 30])
+    has = draw.random((180, 4)) < np.array([0.1, 0.4, 0.8])[grades][:, None]
+    doc, feature = np.nonzero(has)
+    model = toxicity.fit_grades(grades, doc, feature, rounds=3000)
+
+    def loss(weights, thresholds):
+        above = 1 / (1 + np.exp(thresholds - (has[:, model.features] @ weights)[:, None]))
+        chance = [1 - above[:, 0], above[:, 0] - above[:, 1], above[:, 1]]
+        return -np.mean([np.log(chance[g][grades == g]).mean() for g in range(3)]) + 0.002 * np.abs(weights).sum()
+
+    best = loss(model.weights, model.thresholds)
+    for size in (0.3, 0.03):
+        for _ in range(100):
+            assert best <= 1e-7 + loss(model.weights + draw.normal(0, size, 4), np.sort(model.thresholds + draw.normal(0, size, 2)))
+
+
+def test_thresholds_without_features_are_the_shares_of_the_grades():
+    none = np.empty(0, np.int64)
+    assert np.allclose(toxicity.fit_grades(np.array([0, 0, 0, 1, 2, 2]), none, none).thresholds, [-np.log(2), np.log(2)], atol=1e-3)
+
+
+def test_severe_documents_are_graded_by_the_other_half(spark):
+    insults = ["vilo", "grubmok", "zzarf"]  # made up for the test
+    texts = [sentences(i, 50) + (" " + " ".join(insults[: 1 + i % 3]) if i % 2 else "") for i in range(400)]
+    docs = table(spark, texts + [None, ""]).withColumn("toxic", F.when(F.col("doc_id") < 400, F.col("doc_id") % 2))
+    found = {(r["toxic"], r["grade"]) for r in toxicity.grade_by_certainty(docs).collect()}
+    assert found <= {(0, 0), (1, 1), (1, 2), (None, None)} and {(0, 0), (1, 2), (None, None)} <= found
+
+
 # passages
 
 

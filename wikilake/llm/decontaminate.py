@@ -15,14 +15,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wikilake.llm.spans import cut_words, merge_spans
+from wikilake.llm.spans import merge_spans
 from wikilake.llm.words import Words, find_words, text_slices, word_slices
 from wikilake.sources.tables import read_table
 
 #: Characters of test items per automaton, about.
 BLOCK_CHARS = 4_000_000
 
-_HITS = "struct<words bigint, spans array<struct<start int, end int>>, longest int, items array<string>>"
+_RANGES = "array<struct<start int, end int>>"
+_HITS = f"struct<words bigint, spans {_RANGES}, cuts {_RANGES}, longest int, items array<string>>"
 
 
 class SuffixAutomaton:
@@ -172,13 +173,18 @@ class ItemIndex:
 
 
 def find_benchmark_text(
-    docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id", window: int = 10
+    docs: DataFrame,
+    benchmark: DataFrame,
+    text: str = "text",
+    item_id: str = "item_id",
+    window: int = 10,
+    name: str = "hits",
 ) -> DataFrame:
-    """Add ``hits``: what each document shares with the items of a benchmark.
+    """Add ``hits`` (or ``name``): what each document shares with the items of a benchmark.
 
     Words are runs of ASCII letters (in either case), digits and non-ASCII characters. ``hits``
     holds the number of ``words`` of the text, the ``spans`` of word positions inside windows
-    (sorted, apart), the ``longest`` run of words shared with an item, seen where a window could
+    (sorted, apart), the same stretches as byte ranges of the text (``cuts``), the ``longest`` run of words shared with an item, seen where a window could
     fit, and the ``items``, as strings, that have a window in the text. Null and empty texts have no
     words. Items without words are in no document; items without an id count, but are not named.
     """
@@ -188,7 +194,7 @@ def find_benchmark_text(
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("t"), F.lit(blocks)) == block).collect()  # BLOCK_CHARS, about
         hits = _scan_block(docs.sparkSession, [(r["id"] or "", r["t"]) for r in rows], window)(F.col(text), hits)
-    return docs.withColumn("hits", hits)
+    return docs.withColumn(name, hits)
 
 
 def _scan_block(spark: SparkSession, items: list[tuple[str, str]], window: int):
@@ -204,9 +210,18 @@ def _scan_block(spark: SparkSession, items: list[tuple[str, str]], window: int):
                     if before:
                         spans += [(s["start"], s["end"]) for s in before["spans"]]
                         longest, names = max(longest, before["longest"]), names | set(before["items"])
-                    spans = [{"start": a, "end": b} for a, b in merge_spans(spans)]
-                    size = int(words.bounds[i + 1] - words.bounds[i])
-                    out.append({"words": size, "spans": spans, "longest": longest, "items": sorted(names - {""})})
+                    spans = merge_spans(spans)
+                    first, base = int(words.bounds[i]), int(words.offsets[i])
+                    cuts = [(int(words.starts[first + a]) - base, int(words.ends[first + b - 1]) - base) for a, b in spans]
+                    out.append(
+                        {
+                            "words": int(words.bounds[i + 1]) - first,
+                            "spans": [{"start": a, "end": b} for a, b in spans],
+                            "cuts": [{"start": a, "end": b} for a, b in cuts],
+                            "longest": longest,
+                            "items": sorted(names - {""}),
+                        }
+                    )
             yield pa.array(out, type=_ARROW_HITS)
 
     # Else Spark scans again wherever a part of the result is used.
@@ -217,6 +232,7 @@ _ARROW_HITS = pa.struct(
     [
         ("words", pa.int64()),
         ("spans", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
+        ("cuts", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
         ("longest", pa.int32()),
         ("items", pa.list_(pa.string())),
     ]
@@ -228,15 +244,27 @@ def hit_words(hits: Column) -> Column:
     return F.aggregate(hits["spans"], F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
 
 
+def _without(text: Column, cuts: Column) -> Column:
+    """The text without the given byte ranges, which are sorted and apart."""
+    data = text.cast("binary")
+
+    def kept_before(cut: Column, i: Column) -> Column:
+        start = F.when(i == 0, 0).otherwise(F.get(cuts, i - 1)["end"])
+        return F.substr(data, start + 1, cut["start"] - start).cast("string")
+
+    rest = F.substr(data, F.element_at(cuts, -1)["end"] + 1).cast("string")
+    return F.when(F.size(cuts) > 0, F.concat(F.array_join(F.transform(cuts, kept_before), ""), rest)).otherwise(text)
+
+
 def decontaminate(docs: DataFrame, benchmark: DataFrame, text: str = "text", max_coverage: float = 0.5) -> DataFrame:
     """Documents without benchmark text: contaminated spans are cut out.
 
     Documents of which the spans cover more than ``max_coverage`` of the words go as a whole.
     All other documents, those without words included, stay as they are.
     """
-    found = find_benchmark_text(docs, benchmark, text)
-    kept = found.where(hit_words(F.col("hits")) <= max_coverage * F.col("hits.words"))
-    return kept.withColumn(text, cut_words(F.col(text), F.col("hits.spans"))).drop("hits")
+    found = find_benchmark_text(docs, benchmark, text, name="_hits")
+    kept = found.where(hit_words(F.col("_hits")) <= max_coverage * F.col("_hits.words"))
+    return kept.withColumn(text, _without(F.col(text), F.col("_hits.cuts"))).drop("_hits")
 
 
 def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -159,10 +159,12 @@ def take_mix(docs: DataFrame, text: str = "text", **options) -> DataFrame:
 
     ``text`` is the part's text, as it is if the part is the whole document, else its words
     joined by spaces; ``part`` numbers the parts of a document and ``taken`` counts a part's words.
+    Both replace columns of these names; all other columns stay.
     """
-    mixed = mix_sources(docs.withColumn("_size", word_count(text)), size="_size", **options)
-    mixed = mixed.drop("source_size", "target", "taken")
-    mixed = mixed.select("*", F.posexplode("parts").alias("part", "_part")).drop("parts")
+    keys = {options.get("source", "source"), options.get("order", "doc_id")}
+    row = F.struct(*docs.drop("part", "taken").columns).alias("_row")  # apart from the columns that mixing adds
+    mixed = mix_sources(docs.select(row, *sorted(keys), word_count(text).alias("_size")), size="_size", **options)
+    mixed = mixed.select("_row.*", "_size", F.posexplode("parts").alias("part", "_part"))
     length = F.col("_part.end") - F.col("_part.start")
     words = F.regexp_extract_all(text, F.lit(r"([^\x20\x09-\x0D]+)"))
     piece = F.array_join(F.slice(words, (F.col("_part.start") + 1).cast("int"), length.cast("int")), " ")
