@@ -37,6 +37,9 @@ DOCS_PER_GRADE = 3000
 #: Standard errors by which a feature's share in the documents below and from a grade on must differ to get a weight.
 MIN_DIFFERENCE = 3.0
 
+#: Probability from which on a toxic document is severe.
+CERTAIN = 0.99
+
 
 class SeverityModel(NamedTuple):
     """Feature numbers in rising order, their weights, and the thresholds between grades."""
@@ -99,11 +102,16 @@ def fit_severity(labelled: DataFrame, grade: str = "grade", text: str = "text",
     lists = sample["f"].combine_chunks()
     lists = pa.concat_arrays(lists.chunks) if isinstance(lists, pa.ChunkedArray) else lists
     doc = np.repeat(np.arange(len(grades)), np.asarray(lists.value_lengths(), dtype=np.int64))
-    return _fit(grades, doc, np.asarray(lists.flatten(), dtype=np.int64), penalty)
+    return fit_grades(grades, doc, np.asarray(lists.flatten(), dtype=np.int64), penalty)
+
 
+def fit_grades(
+    grades: np.ndarray, doc: np.ndarray, feature: np.ndarray, penalty: float = 0.002, rounds: int = 300
+) -> SeverityModel:
+    """Maximise the likelihood of the grades less an L1 penalty by accelerated proximal gradient steps.
 
-def _fit(grades: np.ndarray, doc: np.ndarray, feature: np.ndarray, penalty: float, rounds: int = 300) -> SeverityModel:
-    """Minimise the ordinal log loss plus L1 penalty by accelerated proximal gradient steps."""
+    ``doc`` and ``feature`` list the features that each document, numbered as in ``grades``, has.
+    """
     top = int(grades.max(initial=0))
     if len(np.unique(grades)) < 2:
         return SeverityModel(np.empty(0, np.int64), np.empty(0), np.full(max(top, 1), 1e3))
@@ -121,29 +129,34 @@ def _fit(grades: np.ndarray, doc: np.ndarray, feature: np.ndarray, penalty: floa
     # Every grade weighs the same, however many documents it has.
     share = 1 / np.bincount(grades, minlength=top + 1)[grades]
     share /= share.sum()
-    above = grades[:, None] > np.arange(top)
-    model = SeverityModel(names, np.zeros(len(names)), np.arange(top, dtype=float))
-    ahead, momentum, step = model, 1.0, 0.5
-
-    def scores(weights: np.ndarray) -> np.ndarray:
-        return np.bincount(doc, weights=weights[column], minlength=len(grades))
-
+    below, reached = (grades[:, None] == np.arange(top) + i for i in (0, 1))
+    # The first threshold, then the logarithms of the gaps, which keeps thresholds in order.
+    weights, cuts = np.zeros(len(names)), np.zeros(top)
+    ahead, momentum, step = (weights, cuts), 1.0, 0.5
     for _ in range(rounds):
-        # The loss sums the binary losses of "above threshold j" over all thresholds.
-        error = (ahead.exceeds(scores(ahead.weights)) - above) * share[:, None]
-        slope = np.bincount(column, weights=error.sum(1)[doc], minlength=len(names))
-        weights = ahead.weights - step * slope
-        weights = np.sign(weights) * np.maximum(np.abs(weights) - step * penalty, 0)
-        thresholds = np.maximum.accumulate(ahead.thresholds + step * error.sum(0))
-        new = SeverityModel(names, weights, thresholds)
+        gaps = np.concatenate(([1.0], np.exp(ahead[1][1:])))
+        now = SeverityModel(names, ahead[0], _thresholds(ahead[1]))
+        above = now.exceeds(np.bincount(doc, weights=ahead[0][column], minlength=len(grades)))
+        # A grade's probability is the difference of two neighbouring logistic values.
+        edges = np.column_stack((np.ones(len(grades)), above, np.zeros(len(grades))))
+        upper, lower = (np.take_along_axis(edges, grades[:, None] + i, 1)[:, 0] for i in (0, 1))
+        slope = np.bincount(column, weights=((upper + lower - 1) * share)[doc], minlength=len(names))
+        pull = above * (1 - above) * (share / np.maximum(upper - lower, 1e-12))[:, None]
+        shift = (pull * reached - pull * below).sum(0)
+        new = ahead[0] - step * slope
+        new = np.sign(new) * np.maximum(np.abs(new) - step * penalty, 0)
+        new_cuts = ahead[1] - step * gaps * np.cumsum(shift[::-1])[::-1]
+        new_cuts[1:] = np.maximum(new_cuts[1:], -10)
         following = (1 + np.sqrt(1 + 4 * momentum**2)) / 2
-        pull = (momentum - 1) / following
-        ahead = SeverityModel(
-            names, weights + pull * (weights - model.weights), thresholds + pull * (thresholds - model.thresholds)
-        )
-        model, momentum = new, following
-    used = np.flatnonzero(model.weights)
-    return SeverityModel(names[used], model.weights[used], model.thresholds)
+        on = (momentum - 1) / following
+        ahead = new + on * (new - weights), new_cuts + on * (new_cuts - cuts)
+        weights, cuts, momentum = new, new_cuts, following
+    used = np.flatnonzero(weights)
+    return SeverityModel(names[used], weights[used], _thresholds(cuts))
+
+
+def _thresholds(cuts: np.ndarray) -> np.ndarray:
+    return np.cumsum(np.concatenate((cuts[:1], np.exp(cuts[1:]))))
 
 
 def expected_severity(spark: SparkSession, model: SeverityModel, text) -> F.Column:
@@ -165,13 +178,17 @@ def expected_severity(spark: SparkSession, model: SeverityModel, text) -> F.Colu
     return F.arrow_udf(score, "double")(text)
 
 
-def grade_by_repetition(labelled: DataFrame, model: SeverityModel, is_toxic: str = "toxic", text: str = "text") -> DataFrame:
-    """Turn yes/no labels into grades: 0 harmless, 1 toxic, 2 toxic with many signs of it.
+def grade_by_certainty(labelled: DataFrame, is_toxic: str = "toxic", text: str = "text") -> DataFrame:
+    """Turn yes/no labels into grades: 0 harmless, 1 toxic, 2 toxic beyond doubt.
 
-    A toxic document is severe if ``model``, learned from the labels as they are, is all but
-    certain of it. The column ``grade`` is null where the label is.
+    Each half of the documents is judged by a model that has learned from the other half only, so
+    no model grades what it has seen; equal texts are in the same half. The column ``grade`` is null
+    where the label is.
     """
-    certain = expected_severity(labelled.sparkSession, model, F.col(text)) > 0.999
+    half = F.pmod(F.xxhash64(text), F.lit(2))
+    first, second = (fit_severity(labelled.where(half == i), is_toxic, text) for i in (0, 1))
+    judge = [expected_severity(labelled.sparkSession, model, F.col(text)) for model in (first, second)]
+    certain = F.when(half == 0, judge[1]).otherwise(judge[0]) > CERTAIN
     return labelled.withColumn("grade", F.when(F.col(is_toxic) == 1, F.when(certain, 2).otherwise(1)).when(F.col(is_toxic) == 0, 0))
 
 
@@ -184,7 +201,6 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = labels.select("doc_id", "toxic").distinct().withColumn("k", F.row_number().over(draw))
     labels = labels.where(F.col("k") <= 2 * DOCS_PER_GRADE).drop("k")
     labelled = store(docs.join(F.broadcast(labels), "doc_id"))
-    binary = fit_severity(labelled, "toxic")
-    model = fit_severity(grade_by_repetition(labelled, binary))
+    model = fit_severity(grade_by_certainty(labelled))
     severity = expected_severity(spark, model, F.col("text"))
     return docs.select("doc_id", severity.alias("severity")).withColumn("toxic", F.col("severity") >= 0.5)
