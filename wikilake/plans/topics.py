@@ -78,6 +78,12 @@ def title_file_lines(title_lines: DataFrame) -> DataFrame:
     return drop_empty_titles(title_lines.select(F.col("line").alias("title")))
 
 
+def _title_lines(spark: SparkSession, tables_dir: str, title_file: str | None) -> DataFrame:
+    if title_file:
+        return drop_empty_titles(read_titles(spark, title_file))
+    return title_file_lines(read_table(spark, tables_dir, "title_lines"))
+
+
 def write_categorized(df: DataFrame, path: str, quote_all: bool = True) -> None:
     """Write ``title, category`` as CSV with header and delimiter ``||``, replacing ``path``.
 
@@ -93,12 +99,20 @@ def write_categorized(df: DataFrame, path: str, quote_all: bool = True) -> None:
 
 
 def categorize_titles_lexicon(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, quote_all: bool = True
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    quote_all: bool = True,
+    title_file: str | None = None,
 ) -> DataFrame:
     """Label every non-empty title line with the word-list scorer and write the
-    ``title||category`` CSV; returns the labelled lines (repeats kept)."""
+    ``title||category`` CSV; returns the labelled lines (repeats kept).
+
+    The lines come from the text file, folder or pattern ``title_file``, or else from the
+    ``title_lines`` table.
+    """
     out = output_dir or fresh_dir(spark, "categorize_titles_lexicon")
-    titles = title_file_lines(read_table(spark, tables_dir, "title_lines"))
+    titles = _title_lines(spark, tables_dir, title_file)
     result = lexicon_labels(titles, read_table(spark, tables_dir, "topic_words")).select("title", "category")
     write_categorized(result, out, quote_all=quote_all)
     return result
@@ -147,10 +161,7 @@ def categorize_titles(
     """
     out = output_dir or fresh_dir(spark, "categorize_titles")
     factory = scorer_factory or model_scorer_factory(spark, tables_dir)
-    if title_file:
-        lines = drop_empty_titles(read_titles(spark, title_file))
-    else:
-        lines = title_file_lines(read_table(spark, tables_dir, "title_lines"))
+    lines = _title_lines(spark, tables_dir, title_file)
     # Scores are checkpointed once, so writing and returning the result never rescore.
     labels = cut_lineage(_model_labels(lines, factory).select("title", "category", "best", "score"))
     result = lines.join(labels, "title", "left").select(
