@@ -12,7 +12,7 @@ import contextlib
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wikilake.session import cut_lineage
+from wikilake.session import cut_lineage, store
 
 
 def resolve_chains(edges: DataFrame, src: str = "title", dst: str = "target") -> DataFrame:
@@ -69,7 +69,8 @@ def pagerank(
     x = (1-d)/N + d M x, so the rounds iterate x with no global scalar at all and r is x
     divided by its sum at the end.
 
-    The edge table, with one weight-0 self row per node that carries the old value, is
+    Nodes are numbered once, so the rounds join and shuffle numbers instead of names. The edge
+    table, with one weight-0 self row per node that carries the old value, is
     built once, partitioned by source and cached. A round is one join with the current
     values and one sum by target. ``rounds_per_job`` rounds run as one job and are
     checkpointed together; then one small aggregate returns the largest relative change
@@ -77,10 +78,15 @@ def pagerank(
     """
     spark = nodes.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    vertices = nodes.select(F.col(node).alias("v")).distinct()
+    # Stored, so that every later read sees the same numbers.
+    names = store(nodes.select(F.col(node).alias("name")).distinct().withColumn("v", F.monotonically_increasing_id()))
+    vertices = names.select("v")
     n = vertices.count()
     if n == 0:
-        return vertices.select(F.col("v").alias(node), F.lit(0.0).alias("rank"))
+        return names.select(F.col("name").alias(node), F.lit(0.0).alias("rank"))
+    for end in ("src", "dst"):
+        edges = edges.join(names.select(F.col("name").alias(end), F.col("v").alias("_v")), end).drop(end).withColumnRenamed("_v", end)
+    edges = store(edges.select("src", "dst"))
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     links = edges.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w"), F.lit(False).alias("self"))
     selves = vertices.select(
@@ -93,7 +99,7 @@ def pagerank(
         x = _iterate(graph, x, base, damping, tol, max_iter, rounds_per_job)
     graph.unpersist()
     total = x.agg(F.sum("x")).first()[0]
-    return x.select(F.col("v").alias(node), (F.col("x") / F.lit(total)).alias("rank"))
+    return x.join(names, "v").select(F.col("name").alias(node), (F.col("x") / F.lit(total)).alias("rank"))
 
 
 @contextlib.contextmanager
