@@ -1,10 +1,13 @@
 """View-log jobs against their reference SQL, at sf0.01."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
+from wikilake.operators.views import daily_totals, latest_per_identity, usable_rows, valid_views
 from wikilake.plans import reference_sql
 from wikilake.plans import views as V
+from wikilake.sources.tables import read_table
 
 JOBS = [
     "daily_views",
@@ -42,3 +45,20 @@ def test_trending_exact_is_subset(spark, sf001):
     exact = {tuple(r) for r in V.trending_report_exact(spark, sf001).collect()}
     loose = {tuple(r) for r in V.trending_report(spark, sf001).collect()}
     assert exact <= loose
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_daily_totals_shuffle_the_log_once_and_do_not_fold_it_before(spark, sf001):
+    plan = _plan(daily_totals(valid_views(read_table(spark, sf001, "pageviews"))))
+    assert plan.count("Exchange") == 1
+    assert "Aggregate" not in plan[plan.index("Exchange") :]
+
+
+def test_rows_of_a_day_lie_in_few_tasks_after_one_shuffle(spark, sf001):
+    latest = latest_per_identity(usable_rows(read_table(spark, sf001, "pageviews")), day_files=2)
+    assert _plan(latest).count("Exchange") == 1
+    tasks = latest.select("day", F.spark_partition_id().alias("task")).distinct().groupBy("day").count()
+    assert tasks.agg(F.max("count")).first()[0] <= 2

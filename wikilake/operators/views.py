@@ -4,17 +4,14 @@ The log has one row per (collector, hour, project, article, access, agent) deliv
 re-loads repeat a row and restatements deliver the same identity again with new views
 and a later ``loaded_at``. ``valid_views`` keeps, per identity, the latest delivery.
 
-Plan shape: the identity de-duplication is one hash aggregate with a map-side partial
-step and one shuffle by identity. Rolling up further (per article, day, project) is a second aggregate whose
-partial step runs on the de-duplicated partitions, so a hot article such as the front
-page (many identities: hours, collectors, access methods) is pre-summed in every task
-before its single key is shuffled.
+Plan shape: nearly every row of the log is an identity of its own, so folding rows before
+the shuffle would fill a task's memory and save little. Rows are therefore shuffled first,
+by project, article and UTC day, and de-duplicated behind it. Daily totals per article need
+no further shuffle; other roll-ups sum within the de-duplicated partitions before theirs.
 """
 
 from __future__ import annotations
 
-import decimal
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,31 +26,23 @@ def usable_rows(pageviews: DataFrame) -> DataFrame:
     return pageviews.where(F.col("article").isNotNull() & (F.col("views") >= 0))
 
 
-# Latest delivery = largest (loaded_at, views). Both are packed into one DECIMAL(38,0)
-# key, epoch microseconds in the high digits and views (below 2^63 < 10^19) in the low
-# 19, so "latest load, larger views on a tie" is a plain max over a fixed-width value.
-_VIEWS_SHIFT = decimal.Decimal(10**19)
-_KEY = "decimal(38,0)"
-
-
-def _delivery_key() -> Column:
-    shift = F.lit(_VIEWS_SHIFT).cast(_KEY)
-    return F.unix_micros("loaded_at").cast(_KEY) * shift + F.col("views").cast(_KEY)
-
-
-def latest_per_identity(rows: DataFrame) -> DataFrame:
-    """One row per delivery identity: the latest ``loaded_at``, larger views on a tie.
+def latest_per_identity(rows: DataFrame, day_files: int | None = None) -> DataFrame:
+    """One row per delivery identity, with its UTC ``day``: the latest ``loaded_at``, larger views on a tie.
 
-    A single ``max`` over the packed delivery key: a code-generated hash aggregate whose
-    map-side partial step folds repeated copies of a delivery before the one shuffle by
-    identity, so even a delivery copied many times costs one row in the shuffle. Rows
-    need non-NULL, non-negative views.
+    A single ``max`` behind one shuffle; as it compares structs, Spark sorts the rows for it and
+    holds no table of identities. Rows need non-NULL, non-negative views. With ``day_files``, the rows of a day lie in at most that many tasks,
+    so that they can be written as a folder per day without another shuffle.
     """
-    shift = F.lit(_VIEWS_SHIFT).cast(_KEY)
-    best = rows.groupBy(*IDENTITY).agg(F.max(_delivery_key()).alias("_k"))
-    micros = F.floor(F.col("_k") / shift)
-    views = (F.col("_k") - micros.cast(_KEY) * shift).cast("long")
-    return best.select(*IDENTITY, views.alias("views"), F.timestamp_micros(micros.cast("long")).alias("loaded_at"))
+    day = utc_date("hour")
+    dealt = {"project": F.col("project"), "article": F.col("article"), "day": day}
+    if day_files:
+        dealt = {"day": day, "_file": F.pmod(F.xxhash64("project", "article"), F.lit(day_files))}
+    # Only columns of the log are shuffled; what derives from them is added behind the shuffle.
+    rows = rows.select(*IDENTITY, "views", "loaded_at").repartition(*dealt.values()).withColumns(dealt)
+    # Hours first: as numbers they are the quickest to sort by.
+    keys = dict.fromkeys(["hour", "article", *IDENTITY, *dealt])
+    best = rows.groupBy(*keys).agg(F.max(F.struct("loaded_at", "views")).alias("_latest"))
+    return best.select(*IDENTITY, "_latest.views", "_latest.loaded_at", "day")
 
 
 def valid_views(
@@ -73,7 +62,7 @@ def valid_views(
         rows = rows.where(F.col("project") == F.lit(project))
     if first_day is not None:
         rows = rows.where(in_utc_days("hour", first_day, last_day if last_day is not None else first_day))
-    return latest_per_identity(rows).withColumn("day", utc_date("hour"))
+    return latest_per_identity(rows)
 
 
 def sum_where(cond: Column, value: str = "views") -> Column:
