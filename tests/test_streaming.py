@@ -60,3 +60,21 @@ def test_stream_late_rows_go_to_side_output(spark, sf001, tmp_path):
     deadline = (F.floor(F.unix_seconds("hour") / 86400) + 1) * 86400 + 48 * 3600
     total = spark.read.parquet(f"{sf001}/pageviews.parquet").where(F.unix_seconds("loaded_at") > deadline).count()
     assert late.count() == total > 0
+
+
+@pytest.mark.parametrize("job", [SV.stream_daily_views])
+def test_view_streams_keep_no_identities_in_memory(spark, sf001, tmp_path, job):
+    job(spark, sf001, output_dir=str(tmp_path / "out"))
+    assert os.path.isdir(tmp_path / "out/_checkpoints/updates/commits")
+    assert not os.path.exists(tmp_path / "out/_checkpoints/updates/state")
+
+
+def test_a_restatement_in_a_later_batch_replaces_the_count(spark, tmp_path):
+    # Made-up deliveries for the test: one count, then its restatement and an older copy.
+    schema = "hour timestamp, project string, article string, access string, agent string, views long, collector string, loaded_at timestamp"
+    tables, out = str(tmp_path / "tables"), str(tmp_path / "out")
+    for views, loaded in [(5, "02:00"), (3, "04:00"), (9, "03:00")]:
+        row = f"timestamp'2024-12-01 00:00', 'p', 'A', 'desktop', 'user', {views}L, 'c', timestamp'2024-12-01 {loaded}'"
+        spark.sql(f"select * from values ({row})").toDF(*[c.split()[0] for c in schema.split(", ")]).write.mode("append").parquet(f"{tables}/pageviews.parquet")
+        result = SV.stream_daily_views(spark, tables, output_dir=out).collect()
+    assert [(r["article"], r["views"]) for r in result] == [("A", 3)]

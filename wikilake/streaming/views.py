@@ -5,14 +5,11 @@ Rows arrive in ``loaded_at`` order. Lateness is judged per row against its own d
 depend on how the stream is cut into micro-batches. Late rows go to a file sink of their
 own.
 
-On-time rows are de-duplicated per delivery identity in streaming state: a grouped
-``max(struct(loaded_at, views))`` keeps the latest delivery, so a restatement replaces
-the earlier count. The state is keyed by the row's deadline, and the watermark on the
-deadline trails the newest deadline by L plus two days; by then no on-time row for that
-key can still arrive (its load time would pass its deadline), so expired keys are dropped
-and the state stays bounded. Each micro-batch writes the identities it changed to its
-own folder of an update log (idempotent when a batch is replayed after a restart), and
-the final table is folded from the log.
+Each micro-batch writes the latest on-time delivery of every identity it brings to its own
+folder of an update log (idempotent when a batch is replayed after a restart). The final
+table is folded from the log, again by the latest delivery, so a restatement replaces the
+earlier count in whichever batch it comes. As the log holds all there is to know about
+earlier batches, the stream keeps no identities in memory between them.
 """
 
 from __future__ import annotations
@@ -22,8 +19,8 @@ from pyspark.sql import functions as F
 
 from wikilake.operators.stores import read_or_none
 from wikilake.operators.topk import top_k_per_group
-from wikilake.operators.views import IDENTITY, latest_per_identity
-from wikilake.functions.time import SECONDS_PER_DAY, utc_date
+from wikilake.operators.views import IDENTITY, daily_totals, latest_per_identity, usable_rows
+from wikilake.functions.time import SECONDS_PER_DAY
 from wikilake.session import fresh_dir
 from wikilake.sources.tables import stream_table
 
@@ -37,33 +34,24 @@ def _deadline_by_hour(lateness_hours: int) -> F.Column:
     return F.timestamp_seconds(F.unix_seconds("hour") + F.lit(3600 + lateness_hours * 3600))
 
 
-def _run_identity_stream(
-    stream: DataFrame, deadline: F.Column, lateness_hours: int, out: str, available_now: bool = True
-) -> None:
-    """Split late rows off and keep the latest delivery per identity in state."""
-    tagged = stream.withColumn("deadline", deadline)
-    on_time = F.col("loaded_at") <= F.col("deadline")
+def _run_identity_stream(stream: DataFrame, deadline: F.Column, out: str, available_now: bool = True) -> None:
+    """Split late rows off and log the latest delivery per identity of each micro-batch."""
+    on_time = F.col("loaded_at") <= deadline
     late = (
-        tagged.where(~on_time)
+        stream.withColumn("deadline", deadline)
+        .where(~on_time)
         .writeStream.format("parquet")
         .option("path", f"{out}/late")
         .option("checkpointLocation", f"{out}/_checkpoints/late")
     )
-    usable = F.col("article").isNotNull() & (F.col("views") >= 0)
-    latest = (
-        tagged.where(on_time & usable)
-        .withWatermark("deadline", f"{lateness_hours + 48} hours")
-        .groupBy("deadline", *IDENTITY)
-        .agg(F.max(F.struct("loaded_at", "views")).alias("_l"))
-        .select(*IDENTITY, F.col("_l.loaded_at").alias("loaded_at"), F.col("_l.views").alias("views"))
-    )
 
     def log_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/updates/batch={batch_id}")
+        latest = latest_per_identity(batch).drop("day")
+        latest.write.mode("overwrite").parquet(f"{out}/updates/batch={batch_id}")
 
     updates = (
-        latest.writeStream.outputMode("update")
-        .foreachBatch(log_batch)
+        usable_rows(stream.where(on_time))
+        .writeStream.foreachBatch(log_batch)
         .option("checkpointLocation", f"{out}/_checkpoints/updates")
     )
     if available_now:
@@ -78,7 +66,7 @@ def _folded(spark: SparkSession, out: str) -> DataFrame:
     log = read_or_none(spark, f"{out}/updates")
     if log is None:
         schema = "collector string, hour timestamp, project string, article string, access string, agent string, "
-        return spark.createDataFrame([], schema + "views bigint, loaded_at timestamp")
+        return spark.createDataFrame([], schema + "views bigint, loaded_at timestamp, day date")
     return latest_per_identity(log.select(*IDENTITY, "loaded_at", "views"))
 
 
@@ -95,9 +83,8 @@ def stream_daily_views(
     checkpoints and only reads new files."""
     out = output_dir or fresh_dir(spark, "stream_daily_views")
     stream = stream_table(spark, tables_dir, "pageviews", max_files_per_trigger)
-    _run_identity_stream(stream, _deadline_by_day(lateness_hours), lateness_hours, out)
-    daily = _folded(spark, out).withColumn("day", utc_date("hour"))
-    return daily.groupBy("project", "article", "day").agg(F.sum("views").alias("views"))
+    _run_identity_stream(stream, _deadline_by_day(lateness_hours), out)
+    return daily_totals(_folded(spark, out))
 
 
 def stream_hourly_top(
@@ -113,6 +100,6 @@ def stream_hourly_top(
     count."""
     out = output_dir or fresh_dir(spark, "stream_hourly_top")
     stream = stream_table(spark, tables_dir, "pageviews", max_files_per_trigger)
-    _run_identity_stream(stream, _deadline_by_hour(lateness_hours), lateness_hours, out)
+    _run_identity_stream(stream, _deadline_by_hour(lateness_hours), out)
     per_hour = _folded(spark, out).groupBy("project", "hour", "article").agg(F.sum("views").alias("views"))
     return top_k_per_group(per_hour, ["project", "hour"], k).select("project", "hour", "rank", "article", "views")
