@@ -62,7 +62,7 @@ def test_stream_late_rows_go_to_side_output(spark, sf001, tmp_path):
     assert late.count() == total > 0
 
 
-@pytest.mark.parametrize("job", [SV.stream_daily_views])
+@pytest.mark.parametrize("job", [SV.stream_daily_views, SV.stream_hourly_top])
 def test_view_streams_keep_no_identities_in_memory(spark, sf001, tmp_path, job):
     job(spark, sf001, output_dir=str(tmp_path / "out"))
     assert os.path.isdir(tmp_path / "out/_checkpoints/updates/commits")
