@@ -62,3 +62,7 @@ def test_rows_of_a_day_lie_in_few_tasks_after_one_shuffle(spark, sf001):
     assert _plan(latest).count("Exchange") == 1
     tasks = latest.select("day", F.spark_partition_id().alias("task")).distinct().groupBy("day").count()
     assert tasks.agg(F.max("count")).first()[0] <= 2
+
+
+def test_rank_movers_reads_stored_totals(spark, sf001):
+    assert "pageviews.parquet" not in _plan(V.rank_movers(spark, sf001))

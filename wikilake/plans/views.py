@@ -18,6 +18,7 @@ from wikilake.operators.dump import dump_titles
 from wikilake.operators.joins import enrich_titles, keep_present
 from wikilake.operators.topk import rank_in_groups, top_k, top_k_per_group
 from wikilake.operators.views import MOBILE, daily_article_views, daily_totals, sum_where, valid_views
+from wikilake.session import store
 from wikilake.sources.tables import read_table
 
 DEFAULT_TOP_PROJECT = "en.wikipedia"
@@ -118,8 +119,8 @@ def top_articles_every_day(spark: SparkSession, tables_dir: str, k: int = 100) -
 
 
 def _daily_ranks(valid: DataFrame) -> DataFrame:
-    per_day = valid.groupBy("project", "day", "article").agg(F.sum("views").alias("views"))
-    return rank_in_groups(per_day, ["project", "day"])
+    # Ranking reads the totals several times, so they are stored instead of being summed anew each time.
+    return rank_in_groups(store(daily_totals(valid)), ["project", "day"])
 
 
 def rank_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
