@@ -14,13 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wikilake.operators.stores import append_log, new_run, read_log
-from wikilake.operators.views import latest_per_identity, usable_rows
+from wikilake.operators.views import IDENTITY, latest_per_identity, usable_rows
 from wikilake.functions.time import utc_date
-from wikilake.session import cut_lineage, fresh_dir
+from wikilake.session import fresh_dir
+from wikilake.session import store as table
 from wikilake.sources.tables import read_table
 
 # ---------------------------------------------------------------- daily views
 
+#: Files per day that a run writes its deliveries to, at most.
+DAY_FILES = 16
+
 
 def update_daily_views(spark: SparkSession, store: str, new_rows: DataFrame, mark: _dt.datetime | None = None) -> None:
     """Fold view-log rows loaded after the store's high mark into the stored tables.
@@ -35,16 +39,16 @@ def update_daily_views(spark: SparkSession, store: str, new_rows: DataFrame, mar
     rows = new_rows if last is None else new_rows.where(F.col("loaded_at") > F.lit(last))
     if mark is not None:
         rows = rows.where(F.col("loaded_at") <= F.lit(mark))
-    merged = cut_lineage(latest_per_identity(usable_rows(rows)).withColumn("day", utc_date("hour")))
-    mark = mark or merged.agg(F.max("loaded_at")).first()[0]
+    rows = usable_rows(rows).select(*IDENTITY, "views", "loaded_at")
+    mark = mark or rows.agg(F.max("loaded_at")).first()[0]
     if mark is None:
         return
-    touched = merged.select("day").distinct()
+    touched = table(rows.select(utc_date("hour").alias("day")).distinct())
     if log is not None:
-        stored = read_days(spark, store, "deliveries").join(touched, "day", "left_semi")
-        merged = latest_per_identity(merged.unionByName(stored.select(*merged.columns))).withColumn("day", utc_date("hour"))
+        rows = rows.unionByName(read_days(spark, store, "deliveries").join(touched, "day", "left_semi").select(*rows.columns))
     run = new_run()
-    merged.hint("rebalance", "day").write.partitionBy("day").parquet(f"{store}/deliveries/run={run}")
+    merged = latest_per_identity(rows, day_files=DAY_FILES)
+    merged.write.partitionBy("day").parquet(f"{store}/deliveries/run={run}")
     merged = spark.read.schema(merged.schema).parquet(f"{store}/deliveries/run={run}")
     daily = merged.groupBy("project", "article", "day").agg(F.sum("views").alias("views"))
     daily.hint("rebalance", "day").write.partitionBy("day").parquet(f"{store}/daily/run={run}")
