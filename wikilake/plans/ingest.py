@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from wikilake.operators.revisions import distinct_revisions
 from wikilake.operators.views import IDENTITY, latest_per_identity
-from wikilake.functions.time import utc_date
 from wikilake.session import fresh_dir
 from wikilake.sources.tables import read_table
 
@@ -34,7 +33,7 @@ def ingest_pageviews(spark: SparkSession, tables_dir: str, output_dir: str | Non
     tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine")
     good = latest_per_identity(tagged.where(F.col("reason").isNull()))
     clean = good.select(
-        "hour", utc_date("hour").alias("day"), "project", "article", "access", "agent", "collector", "views", "loaded_at"
+        "hour", "day", "project", "article", "access", "agent", "collector", "views", "loaded_at"
     )
     # Rebalanced by (project, day): adaptive execution packs small partitions into few
     # files and splits a hot one, such as the front page's busiest day, across tasks.
