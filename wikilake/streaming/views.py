@@ -101,5 +101,6 @@ def stream_hourly_top(
     out = output_dir or fresh_dir(spark, "stream_hourly_top")
     stream = stream_table(spark, tables_dir, "pageviews", max_files_per_trigger)
     _run_identity_stream(stream, _deadline_by_hour(lateness_hours), out)
-    per_hour = _folded(spark, out).groupBy("project", "hour", "article").agg(F.sum("views").alias("views"))
+    # The log is dealt out by day; with the day among the keys, it need not be shuffled again.
+    per_hour = _folded(spark, out).groupBy("project", "hour", "article", "day").agg(F.sum("views").alias("views"))
     return top_k_per_group(per_hour, ["project", "hour"], k).select("project", "hour", "rank", "article", "views")
