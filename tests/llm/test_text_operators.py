@@ -295,6 +295,14 @@ def test_passage_whose_phrases_are_in_earlier_documents(spark):
     assert [tuple(r) for r in found] == [(len(phrases) + 1, 0, 60, len(phrases), 40, 100, 60)]
 
 
+def test_exact_repeats_of_which_earlier_documents_hold_the_most(spark):
+    shared = sentences(0, 60).split()
+    parts = [f"{sentences(i + 10, 20)} {' '.join(shared[i : i + 49])} {sentences(i + 30, 20)}" for i in range(12)]
+    texts = [*parts, f"{sentences(1, 40)} {' '.join(shared)}", f"{' '.join(shared)} {sentences(2, 40)}"]
+    found = passages.shared_passages(table(spark, texts)).where(f"doc_id = {len(parts) + 1}").collect()
+    assert [tuple(r) for r in found] == [(len(parts) + 1, 0, 60, len(parts), 40, 100, 60)]
+
+
 @pytest.mark.parametrize("period", [2, 3, 8, 12, 17, 25])
 def test_repeated_lines_are_shared_passages(spark, period):
     line = sentences(7, period).split()
@@ -313,11 +321,7 @@ def test_repeated_lines_are_shared_passages(spark, period):
 
 
 def test_exact_repeats_of_all_pairs(spark):
-    """Small documents made of pieces of a few texts, of runs of one word and of repeated lines.
-
-    Words may be missed where an earlier document holds most of the passage, but not all: 2 % here, where all
-    documents overlap in part.
-    """
+    """Small documents made of pieces of a few texts, of runs of one word and of repeated lines."""
     draw = random.Random(11)
     stock = [sentences(i, 160).split() for i in range(6)]
     line = stock[0][:7]
@@ -341,7 +345,7 @@ def test_exact_repeats_of_all_pairs(spark):
     rows = passages.shared_passages(table(spark, [" ".join(words) for words in texts])).collect()
     assert len(rows) == len(set(rows))
     found = {(r["doc_id"], n) for r in rows for n in range(r["start"], r["end"])}
-    assert len(expected) > 10_000 and len(expected - found) <= len(expected) // 40
+    assert len(expected) > 10_000 and not expected - found
 
 
 def test_chain_is_the_best_one():
