@@ -64,5 +64,14 @@ def test_rows_of_a_day_lie_in_few_tasks_after_one_shuffle(spark, sf001):
     assert tasks.agg(F.max("count")).first()[0] <= 2
 
 
+def test_a_long_log_is_dealt_out_over_more_tasks(spark, sf001, monkeypatch):
+    log = read_table(spark, sf001, "pageviews")
+    few = valid_views(log)
+    monkeypatch.setattr("wikilake.operators.views.TASK_ROWS", -(-log.count() // 40))
+    many = valid_views(log)
+    assert few.rdd.getNumPartitions() <= 8 and many.rdd.getNumPartitions() == 40
+    assert many.exceptAll(few).isEmpty() and few.count() == many.count()
+
+
 def test_rank_movers_reads_stored_totals(spark, sf001):
     assert "pageviews.parquet" not in _plan(V.rank_movers(spark, sf001))

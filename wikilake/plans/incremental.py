@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wikilake.operators.stores import append_log, new_run, read_log
-from wikilake.operators.views import IDENTITY, latest_per_identity, usable_rows
+from wikilake.operators.views import IDENTITY, latest_per_identity, task_count, usable_rows
 from wikilake.functions.time import utc_date
 from wikilake.session import fresh_dir
 from wikilake.session import store as table
@@ -47,7 +47,7 @@ def update_daily_views(spark: SparkSession, store: str, new_rows: DataFrame, mar
     if log is not None:
         rows = rows.unionByName(read_days(spark, store, "deliveries").join(touched, "day", "left_semi").select(*rows.columns))
     run = new_run()
-    merged = latest_per_identity(rows, day_files=DAY_FILES)
+    merged = latest_per_identity(rows, day_files=DAY_FILES, tasks=task_count(rows))
     merged.write.partitionBy("day").parquet(f"{store}/deliveries/run={run}")
     merged = spark.read.schema(merged.schema).parquet(f"{store}/deliveries/run={run}")
     daily = merged.groupBy("project", "article", "day").agg(F.sum("views").alias("views"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wikilake.operators.revisions import distinct_revisions
-from wikilake.operators.views import IDENTITY, latest_per_identity
+from wikilake.operators.views import IDENTITY, latest_per_identity, task_count
 from wikilake.session import fresh_dir
 from wikilake.sources.tables import read_table
 
@@ -31,7 +31,7 @@ def ingest_pageviews(spark: SparkSession, tables_dir: str, output_dir: str | Non
         .when(F.col("views").isNull() | (F.col("views") < 0), "bad_views"),
     ).drop("_known")
     tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine")
-    good = latest_per_identity(tagged.where(F.col("reason").isNull()))
+    good = latest_per_identity(tagged.where(F.col("reason").isNull()), tasks=task_count(views))
     clean = good.select(
         "hour", "day", "project", "article", "access", "agent", "collector", "views", "loaded_at"
     )

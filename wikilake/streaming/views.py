@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wikilake.operators.stores import read_or_none
 from wikilake.operators.topk import top_k_per_group
-from wikilake.operators.views import IDENTITY, daily_totals, latest_per_identity, usable_rows
+from wikilake.operators.views import IDENTITY, daily_totals, latest_per_identity, task_count, usable_rows
 from wikilake.functions.time import SECONDS_PER_DAY
 from wikilake.session import fresh_dir
 from wikilake.sources.tables import stream_table
@@ -67,7 +67,7 @@ def _folded(spark: SparkSession, out: str) -> DataFrame:
     if log is None:
         schema = "collector string, hour timestamp, project string, article string, access string, agent string, "
         return spark.createDataFrame([], schema + "views bigint, loaded_at timestamp, day date")
-    return latest_per_identity(log.select(*IDENTITY, "loaded_at", "views"))
+    return latest_per_identity(log.select(*IDENTITY, "loaded_at", "views"), tasks=task_count(log))
 
 
 def stream_daily_views(
